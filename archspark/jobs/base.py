@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archspark.session import load, prepare
+from archspark.session import load, prepare, scratch_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,3 +29,13 @@ def newest_listing(listing_lines: DataFrame, prefix: str = "listing_"):
 # The same choice in DuckDB SQL.
 NEWEST_LISTING_SQL = ("(SELECT listing_file FROM listing_lines WHERE listing_file LIKE 'listing\\_%' ESCAPE '\\' "
                       "GROUP BY listing_file ORDER BY max(listed_at) DESC, listing_file DESC LIMIT 1)")
+
+
+def run_time(spark: SparkSession, root: str):
+    """The run's clock value: the time of the newest complete listing."""
+    return newest_listing(table(spark, root, "listing_lines"))[1]
+
+
+def out_dir(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of a job, under the shared checkpoint root."""
+    return scratch_dir(spark, name)

@@ -135,3 +135,17 @@ def holdings_diff(spark: SparkSession, root: str) -> DataFrame:
     from archspark.operators.ledger import holdings_diff as diff
     held = table(spark, root, "ledger").filter(F.col("status") == 0)
     return diff(_data_files(spark, root), held).select("filename", "side")
+
+
+def read_naming_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered naming rules of the archive's own host."""
+    return rules_of(table(spark, root, "naming_rules")).select("rule_order", "dataid", "base", "template")
+
+
+READ_NAMING_RULES_SQL = """
+SELECT rule_order, dataid, base, template FROM (
+  SELECT rule_order, dataid, regexp_replace(substr(url, length('https://archive.example.org/') + 1), '/+$', '') AS base,
+         filenaming AS template, row_number() OVER (PARTITION BY dataid ORDER BY rule_order DESC) AS k
+  FROM naming_rules WHERE starts_with(url, 'https://archive.example.org/'))
+WHERE k = 1
+"""

@@ -70,14 +70,41 @@ def expand_versions(keys: DataFrame, versions: DataFrame, prefix: bool = False)
     return hits.dropDuplicates(["key", "version_id"])
 
 
-def list_objects(inventory: DataFrame, report: str, roots: list[str],
+def under_prefixes(df: DataFrame, prefixes: DataFrame, col: str = "key") -> DataFrame:
+    """Rows whose ``col`` starts with any value of ``prefixes.prefix`` (literal, case-sensitive).
+
+    The prefix test is an equi-join: each value is cut at the distinct
+    prefix lengths (a bounded set of small integers) and the cuts are
+    semi-joined to the prefix list.
+    """
+    wanted = prefixes.select("prefix").filter(F.col("prefix").isNotNull()).distinct()
+    lengths = sorted(r.n for r in wanted.select(F.length("prefix").alias("n")).distinct().collect())
+    if not lengths:
+        return df.limit(0)
+    k = F.col(col)
+    cuts = F.array_distinct(F.array(*[F.when(F.length(k) >= n, F.substring(k, 1, n)) for n in lengths]))
+    tagged = df.withColumn("_row", F.monotonically_increasing_id())
+    hits = tagged.select("_row", F.explode(cuts).alias("prefix")).join(wanted, "prefix", "left_semi") \
+        .select("_row").distinct()
+    return tagged.join(hits, "_row", "left_semi").drop("_row")
+
+
+def list_objects(inventory: DataFrame, report: str, roots: list[str] | DataFrame,
                  all_versions: bool = False) -> DataFrame:
-    """Objects of a report under any of ``roots`` (literal prefixes)."""
-    df = inventory.filter(F.col("report") == report)
-    cond = F.lit(False)
-    for r in roots:
-        cond = cond | F.col("key").startswith(r)
-    df = df.filter(cond)
+    """Objects of a report under any of ``roots`` (literal prefixes, a list or a ``prefix`` table).
+
+    A key under two roots appears once.  Without ``all_versions`` only
+    latest rows (NULL counts as latest) are kept, each (key, version_id) once.
+    """
+    df = inventory.filter(F.col("report") == report).select("bucket", "key", "size", "version_id",
+                                                            "is_latest")
+    if isinstance(roots, DataFrame):
+        df = under_prefixes(df, roots)
+    else:
+        cond = F.lit(False)
+        for r in roots:
+            cond = cond | F.col("key").startswith(r)
+        df = df.filter(cond)
     if all_versions:
         return df.select("bucket", "key", "size", "version_id")
     df = df.filter(F.coalesce(F.col("is_latest"), F.lit(True)))

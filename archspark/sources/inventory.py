@@ -46,3 +46,14 @@ def read_inventory_manifest(spark: SparkSession, manifest_path: str, data_root:
     df = spark.read.schema(schema).csv(paths, header=False)
     df = df.withColumn("size", try_cast("size", "bigint")) if "size" in cols else df
     return df.withColumn("shard", F.col("_metadata.file_name"))
+
+
+def reshape_manifest(rows: DataFrame, order: list[int], pattern: str, replacement: str) -> DataFrame:
+    """Columns chosen by position (as text, ``c0..``), regex-rewritten in the new last column.
+
+    No header row is added; NULL stays NULL.
+    """
+    cols = rows.columns
+    picked = [F.col(cols[i]).cast("string") for i in order]
+    picked[-1] = F.regexp_replace(picked[-1], pattern, replacement)
+    return rows.select(*[c.alias(f"c{i}") for i, c in enumerate(picked)])
