@@ -157,7 +157,7 @@ SELECT * FROM (
               AS BIGINT) AS before
   FROM ledger WHERE status = 1
   WINDOW w AS (ORDER BY filename NULLS FIRST, fullname NULLS FIRST, filesize NULLS FIRST))
-WHERE before <= 2000 * 1000000000
+WHERE before <= CAST(2000 AS BIGINT) * 1000000000
 """
 
 

@@ -12,7 +12,7 @@ from archspark.operators import stations as st
 # Northern auroral-zone box used by the box jobs: latitude 55..90, longitude -180..180.
 AURORAL_BOX = (55.0, 90.0, -180.0, 180.0)
 # Station codes looked up by the position and series jobs (one is absent on purpose).
-CODES = ["ABK", "AEC", "ADW", "NOSUCH"]
+CODES = ["ADW", "AEC", "AGG", "NOSUCH"]
 
 
 def _frames(spark, root):
@@ -49,8 +49,8 @@ def station_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_series(spark: SparkSession, root: str) -> DataFrame:
-    """North and vertical field of station ABK at every frame time."""
-    return st.station_series(_frames(spark, root), "ABK", ["north", "vertical"])
+    """North and vertical field of station AEC at every frame time."""
+    return st.station_series(_frames(spark, root), "AEC", ["north", "vertical"])
 
 
 def select_stations(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,9 @@ def merge_catalog(catalog: DataFrame, updates: DataFrame, other_cols: list[str]
     other_cols = other_cols if other_cols is not None else [
         c for c in catalog.columns if c not in ("id", "start", "stop") and c in updates.columns]
     c = catalog.select("id", "start", "stop", *other_cols).alias("c")
-    u = updates.select("id", "start", "stop", *other_cols).alias("u")
+    u = updates.select("id", "start", "stop", *[
+        F.col(x) if x in updates.columns else F.lit(None).cast(catalog.schema[x].dataType).alias(x)
+        for x in other_cols]).alias("u")
     j = c.join(u, F.col("c.id") == F.col("u.id"), "full_outer")
     in_c = F.col("c.id").isNotNull()
     return j.select(

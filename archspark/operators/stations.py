@@ -116,8 +116,11 @@ def station_series(frames: DataFrame, code: str, components=COMPONENTS, box=None
 def select_stations(frames: DataFrame, positions: list[int]) -> DataFrame:
     """Per frame, the three components at ``positions`` (NULL where short or NaN)."""
     idx = F.array(*[F.lit(int(p)) for p in positions]) if positions else F.array().cast("array<int>")
-    return frames.select("source", "time", *[
-        F.transform(idx, lambda i, c=c: clean(F.get(F.col(c), i))).alias(c) for c in COMPONENTS])
+
+    def pick(component: str) -> Column:
+        return F.transform(idx, lambda i: clean(F.get(F.col(component), i)))
+
+    return frames.select("source", "time", *[pick(c).alias(c) for c in COMPONENTS])
 
 
 def component_grid(frames: DataFrame, component: str) -> DataFrame:

@@ -212,8 +212,7 @@ def staged_index(files: DataFrame, copy_results: DataFrame, movelog: DataFrame)
     recs = files.join(pending, "dataid", "left_semi")
     recs = recs.groupBy("Name").agg(F.max_by(
         F.struct("dataid", "StartTime", "EndTime", "Length", "Checksum", "ChecksumAlgorithm"),
-        F.struct(F.col("Length").asc_nulls_first(), "EndTime", "StartTime", "Checksum", "ChecksumAlgorithm",
-                 "dataid")).alias("r"))
+        F.struct("Length", "EndTime", "StartTime", "Checksum", "ChecksumAlgorithm", "dataid")).alias("r"))
     last = tr.latest_attempts(copy_results).filter(F.col("ok")) \
         .select(F.col("source").alias("Name"), "destination")
     j = recs.join(last, "Name")
@@ -270,7 +269,7 @@ def stage_datasets(files: DataFrame, copy_results: DataFrame, movelog: DataFrame
         "dataid",
         F.concat(F.lit(OPEN_BUCKET), strip_leading(F.col("root"), DATA_ROOT), F.lit("/")).alias("destination"),
         F.concat(F.lit(staging), strip_leading(F.col("root"), DATA_ROOT), F.lit("/")).alias("staging"),
-        strip_leading(strip_leading(F.col("root"), DATA_ROOT), F.concat(F.col("top"), F.lit("/"))).alias("subdir"),
+        F.substring(strip_leading(F.col("root"), DATA_ROOT), F.length("top") + 2, F.lit(1 << 30)).alias("subdir"),
         F.concat(F.lit(staging), F.col("top"), F.lit("/indices/")).alias("registryloc"),
         F.concat(F.lit(staging), F.col("dataid"), F.lit("_stub.json")).alias("catalog_stub"),
         (F.col("_n") + F.lit(last_seq + 1)).alias("seq"))
@@ -304,7 +303,7 @@ def promote_staged(index_lines: DataFrame, movelog: DataFrame, catalog: DataFram
     spans = s.groupBy("dataid").agg(F.min("start").alias("start"), F.max("start").alias("stop")) \
         .withColumnRenamed("dataid", "id")
     updated = cat.merge_catalog(read_catalog(catalog).select("id", "start", "stop", "title", "index"), spans,
-                                other_cols=[])
+                                other_cols=["title", "index"])
     return merged, updated
 
 
