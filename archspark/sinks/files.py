@@ -16,10 +16,14 @@ import pyarrow.fs as pafs
 
 def filesystem(uri: str):
     """``(filesystem, path)`` for a URI or a plain local path."""
-    if "://" in uri and not uri.startswith("file://"):
+    if uri.startswith("file:"):
+        path = uri[len("file:"):]
+        if path.startswith("//"):
+            path = path[2:]
+        return pafs.LocalFileSystem(), os.path.abspath(path)
+    if "://" in uri:
         return pafs.FileSystem.from_uri(uri)
-    path = uri[len("file://"):] if uri.startswith("file://") else uri
-    return pafs.LocalFileSystem(), os.path.abspath(path)
+    return pafs.LocalFileSystem(), os.path.abspath(uri)
 
 
 def write_whole(uri: str, chunks) -> int:
