@@ -28,6 +28,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread evenly over the cluster when it arrives in fewer partitions
+    than there are task slots, e.g. from one gzip file or one Parquet row
+    group; otherwise ``df`` unchanged, adding no shuffle.
+
+    Meant for regex-heavy per-row work on scans without an exchange, whose
+    partition count is known from planning alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def latest_by(df: DataFrame, keys: list[str], order: list[Column], value_cols: list[str]) -> DataFrame:
     """One row per key: the values of the row greatest in ``order``.
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Settings every job relies on: UTC wall-clock times, adaptive execution for
 # runtime re-planning (skew splits, partition coalescing, late broadcast).
@@ -63,10 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def table_path(spark: SparkSession, label: str) -> str:
+    """A new, unique path under the shared checkpoint root (not created)."""
+    root = checkpoint_root(spark)
+    return root.rstrip("/") + f"/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root for written tables."""
-    root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/{label}-{uuid.uuid4().hex[:12]}"
+    path = table_path(spark, label)
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
@@ -78,11 +84,20 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the shared folder.
-
-    Used where a result must be computed exactly once (global ordinals, side
-    effects); a lost executor then re-reads the checkpoint instead of
-    recomputing with possibly different partition boundaries.
+    """Compute ``df`` once and continue from the stored rows.
+
+    The rows are written as a Parquet table in the shared checkpoint folder
+    and read back, which cuts the lineage: a lost executor re-reads the table
+    instead of recomputing with possibly different partition boundaries, and
+    side effects inside the plan run once.  Unlike an RDD checkpoint of an
+    unpersisted plan, which runs the plan once to count and again to save,
+    the write runs it exactly once.  Plans with NULL-typed columns, which
+    Parquet cannot store, use a reliable checkpoint instead.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if any(isinstance(f.dataType, T.NullType) for f in df.schema.fields):
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    path = table_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

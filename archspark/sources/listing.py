@@ -14,6 +14,7 @@ from archspark.functions.cast import try_cast
 
 from archspark.functions.paths import basename, strip_leading
 from archspark.functions.times import listing_time
+from archspark.operators.common import spread
 
 
 def lines_of(listing_lines: DataFrame, listing_file: str) -> DataFrame:
@@ -64,7 +65,7 @@ def parse_listing(lines: DataFrame, csv: bool = False, strip_prefix: str = "") -
 
 def read_listing(listing_lines: DataFrame, listing_file: str, strip_prefix: str = "") -> DataFrame:
     """Parsed rows of one listing file; CSV splitting for names ending '.csv'."""
-    return parse_listing(lines_of(listing_lines, listing_file),
+    return parse_listing(spread(lines_of(listing_lines, listing_file)),
                          csv=listing_file.endswith(".csv"), strip_prefix=strip_prefix)
 
 
