@@ -92,7 +92,8 @@ def bootstrap_ledger(inventory: DataFrame, rules: DataFrame, report: str = "src-
     files = files.select(F.monotonically_increasing_id().alias("line_id"), "fullname", "filesize",
                          basename(F.col("fullname")).alias("filename"))
     stamped = naming.stamp_times(naming.resolve_datasets(files, rules))
-    kept = stamped.filter(F.col("dataid").isNotNull() & (F.col("start").isNotNull() | (F.col("year") == 0)))
+    # A year is set exactly when the file has a start or is dateless (year 0).
+    kept = stamped.filter(F.col("dataid").isNotNull() & F.col("year").isNotNull())
     return kept.select("fullname", "filesize", "filename", "dataid", "base", F.col("year").cast("int"),
                        "start", F.lit(0).alias("status"))
 
