@@ -118,6 +118,15 @@ def infer_times(spark: SparkSession, root: str) -> DataFrame:
     return naming.infer_times(_data_files(spark, root)).select("line_id", "filename", "start")
 
 
+def time_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How well the rule-free name layouts find times, per resolved dataset of
+    the newest listing: files, timed files, their share and a missed name."""
+    rules = rules_of(table(spark, root, "naming_rules"))
+    resolved = naming.resolve_datasets(_data_files(spark, root), rules)
+    return naming.time_coverage(naming.infer_times(resolved)).select(
+        "dataid", "files", "timed", "share", "missed_example")
+
+
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Newest-listing data files that have no dataset or no time, with the reason."""
     _, rejects = naming.split_rejects(_stamped(spark, root))
