@@ -124,6 +124,12 @@ def build_index(spark: SparkSession, root: str) -> DataFrame:
     return idx.build_index(table(spark, root, "ledger")).select(*idx.INDEX_COLUMNS)
 
 
+def index_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Held files followed by a step over three times their dataset's usual step."""
+    return idx.index_gaps(idx.build_index(table(spark, root, "ledger"))).select(
+        "dataid", "year", "start", "stop", "gap_seconds", "cadence_seconds")
+
+
 BUILD_INDEX_SQL = """
 SELECT dataid, year, start, coalesce(lead(start) OVER (PARTITION BY dataid, year ORDER BY filename, fullname),
                                      start) AS stop,

@@ -9,7 +9,8 @@ from archspark.functions.cast import try_cast
 
 from archspark.functions.paths import basename, split_uri, strip_leading
 from archspark.functions.times import iso_utc, make_utc
-from archspark.operators.common import latest_by
+from archspark.operators.common import broadcast_if_small, latest_by
+from archspark.session import materialize
 from archspark.sources.index import split_index_lines
 
 OPEN_BUCKET = "s3://arx-open/"
@@ -39,6 +40,29 @@ def build_index(ledger: DataFrame, dest_prefix: str = OPEN_BUCKET) -> DataFrame:
         *INDEX_COLUMNS, "base", "filename", "fullname")
 
 
+def index_gaps(index_rows: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Index rows whose step to the next file is more than ``factor`` times the
+    dataset's usual step: likely missing files.
+
+    ``index_rows`` are :func:`build_index` rows (``dataid, year, start, stop``,
+    stop being the next file's start).  Steps of zero (a year's last file,
+    files sharing a start) are not steps.  The usual step, ``cadence_seconds``,
+    is the approximate median step of the dataset: a bounded-memory quantile
+    sketch with map-side partial aggregation, so a dataset holding a large
+    share of the files never gathers its steps in one task.  The steps are
+    stored once and the one-row-per-dataset cadences are broadcast back after
+    a size check.
+    """
+    gap = F.unix_seconds(F.col("stop").cast("timestamp")) - F.unix_seconds(F.col("start").cast("timestamp"))
+    steps = materialize(index_rows.select("dataid", "year", "start", "stop", gap.alias("gap_seconds"))
+                        .filter(F.col("gap_seconds") > 0))
+    cadence = (steps.groupBy("dataid")
+               .agg(F.percentile_approx("gap_seconds", 0.5).alias("cadence_seconds")).cache())
+    joined = steps.join(broadcast_if_small(cadence), "dataid")
+    return joined.filter(F.col("gap_seconds") > F.lit(factor) * F.col("cadence_seconds")).select(
+        "dataid", "year", "start", "stop", "gap_seconds", "cadence_seconds")
+
+
 def _is_iso(c: Column) -> Column:
     parsed = F.try_to_timestamp(F.regexp_replace(c, "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     return c.rlike(ISO_FIELD) & parsed.isNotNull()

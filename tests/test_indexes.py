@@ -3,6 +3,8 @@
 import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from archspark.operators import indexes as idx
 from archspark.sinks import writers
 from archspark.sources.index import read_index
@@ -113,3 +115,32 @@ def test_build_and_write_index_round_trip(spark):
     assert open(root.replace("file:", "") + "sat/indices/SAT_MAG_2019.csv").read() == \
         "#start, stop, datakey, filesize\n"
     assert not any(n.startswith(".tmp") for n in os.listdir(root.replace("file:", "") + "sat/indices"))
+
+
+def test_index_gaps_against_brute_force(spark):
+    from datetime import timedelta
+    t0 = datetime(2020, 1, 1)
+    # Hourly files with one missing stretch, a repeated start, a dateless row
+    # and a dataset with a single file.
+    hours = [0, 1, 2, 3, 9, 10, 11, 11, 12]
+    data = [("A", f"pub/data/a/a_{i}.cdf", f"a_{i:02d}.cdf", 100, t0 + timedelta(hours=h), 2020, 0)
+            for i, h in enumerate(hours)]
+    data += [("A", "pub/data/a/a_x.cdf", "a_x.cdf", 5, None, 0, 0),
+             ("B", "pub/data/b/b_0.cdf", "b_0.cdf", 7, t0, 2020, 0)]
+    ledger = spark.createDataFrame(
+        data, "dataid string, fullname string, filename string, filesize bigint, start timestamp_ntz, "
+              "year int, status int").withColumn("base", F.lit("pub/data"))
+    got = [(r.dataid, r.start, r.gap_seconds, r.cadence_seconds)
+           for r in idx.index_gaps(idx.build_index(ledger)).collect()]
+    ordered = sorted((d for d in data if d[4] is not None), key=lambda d: (d[0], d[2], d[1]))
+    steps = {}
+    for a, b in zip(ordered, ordered[1:]):
+        if a[0] == b[0] and (b[4] - a[4]).total_seconds() > 0:
+            steps.setdefault(a[0], []).append((a[4], int((b[4] - a[4]).total_seconds())))
+    expected = []
+    for dataid, pairs in steps.items():
+        values = sorted(v for _, v in pairs)
+        median = values[(len(values) - 1) // 2]
+        expected += [(dataid, s, v, median) for s, v in pairs if v > 3 * median]
+    assert sorted(got) == sorted(expected)
+    assert got == [("A", t0 + timedelta(hours=3), 6 * 3600, 3600)]
