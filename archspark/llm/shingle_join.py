@@ -28,6 +28,8 @@ from archspark.session import materialize
 
 # Sets that may hold a token before the token is indexed only in combinations.
 RARE_SETS = 32
+# Buckets that tokens are dealt to, at least.  A set's tokens then lie apart on a small input as on a large one.
+LEAST_BUCKETS = 256
 # Longs in the bit map that sorts out most pairs before their tokens are compared.
 SIGN_WORDS = 8
 # Least index keys kept per set, by which a pair with many keys in common is found once and not at each of them.
@@ -211,10 +213,11 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     Sets without a partner aren't in the result.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(LEAST_BUCKETS, tasks)
     dealt = (docs.select("text").mapInArrow(_postings(size, buckets),
                                             "bucket int, sets binary, sizes binary, shares binary, tokens binary")
-             .repartition(buckets, "bucket"))
+             .repartition(tasks, "bucket"))
     shared = dealt.mapInArrow(_shared, "set_id long, n long, shared long, tokens binary, counts binary")
     # Most sets have too few tokens in common with anything to have a partner at all.
     sets = materialize(shared.groupBy("set_id").agg(F.first("n").alias("n"), F.sum("shared").alias("shared"),
@@ -227,7 +230,7 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def linked(pairs: DataFrame) -> DataFrame:
         side = lambda p: sets.select(F.col("set_id").alias(p), F.col("n").alias(f"n_{p}"), F.col("tokens").alias(f"tokens_{p}"))
-        return (pairs.select("a", "b").distinct().repartition(buckets, "a", "b").join(side("a"), "a").join(side("b"), "b")
+        return (pairs.select("a", "b").distinct().repartition(tasks, "a", "b").join(side("a"), "a").join(side("b"), "b")
                 .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
                 .select("a", "b", "n_a", "n_b", "tokens_a", "tokens_b").mapInArrow(_verify(percent), "a long, b long"))
 
