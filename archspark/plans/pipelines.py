@@ -155,7 +155,8 @@ def transfer_pending(ledger: DataFrame, copy_results: DataFrame, out_root: str,
     writers.write_snapshot(planned, _out(out_root, "plan"))
     if copy:
         copy_results = writers.copy_objects(
-            planned.select("source", F.col("dest").alias("destination")))
+            planned.select("source", F.col("dest").alias("destination"))) \
+            .withColumn("attempt_id", F.xxhash64("source", "finished_at"))
     writers.write_snapshot(copy_results, _out(out_root, "results"))
     copied = tr.copied_paths(copy_results, src).join(plan.select("fullname"), "fullname", "left_semi")
     nxt = led.apply_results(ledger, copied=copied)
@@ -343,24 +344,27 @@ def station_index(tree: DataFrame, prefix: str = "s3://arx-open/stations/") -> D
 
 
 def ingest_station_files(listing_lines: DataFrame, out_root: str, tree_file: str = "stations_tree.txt",
-                         prefix: str = "s3://arx-open/stations/", copy: bool = False) -> DataFrame:
-    """Register station files: upload log, headerless yearly indexes and a catalog entry per dataset."""
+                         prefix: str = "s3://arx-open/stations/", source: str | None = None) -> DataFrame:
+    """Register station files: upload log, headerless yearly indexes and a catalog entry per dataset.
+
+    With ``source``, the folder or URL that the tree was listed in, files are copied from there to
+    ``prefix``.  The log says ``copied`` only for files whose copy succeeded.
+    """
     from archspark.sources.listing import lines_of
     tree = read_tree_listing(lines_of(listing_lines, tree_file))
     rows = station_index(tree, prefix)
     log = rows.select(basename(F.col("datakey")).alias("filename"), "datakey",
                       F.col("filesize").cast("string").alias("metadata"), F.lit(False).alias("copied"))
-    log = log.dropDuplicates(["filename"])
+    log = log.dropDuplicates(["datakey"])
     writers.write_snapshot(log, _out(out_root, "upload_log"))
-    if copy:
-        results = writers.copy_objects(rows.select(F.col("datakey").alias("source"),
+    if source is not None:
+        inside = F.substring(F.col("datakey"), len(prefix) + 1, 1 << 30)
+        results = writers.copy_objects(rows.select(F.concat(F.lit(source), inside).alias("source"),
                                                    F.col("datakey").alias("destination")))
         done = results.filter("ok").select(F.col("destination").alias("datakey"))
         log = log.join(done.withColumn("_ok", F.lit(True)), "datakey", "left") \
             .withColumn("copied", F.coalesce("_ok", F.lit(False))).drop("_ok")
-    else:
-        log = log.withColumn("copied", F.lit(True))
-    writers.write_snapshot(log, _out(out_root, "upload_log"))
+        writers.write_snapshot(log, _out(out_root, "upload_log"))
     lines = writers.index_line(rows).select(
         F.concat(F.lit(_out(out_root, "stations/indices/")), F.col("dataid"), F.lit("_"),
                  F.col("year").cast("string"), F.lit(".csv")).alias("path"),

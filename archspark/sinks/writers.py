@@ -197,7 +197,10 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
 def read_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
     """The latest (or given) complete snapshot under ``root``; None when there is none."""
     if version is None:
-        version = _next_version(spark, root) - 1
+        # A version without its success marker was cut off while it was written.
+        versions = [int(n[2:]) for n in list_names(spark, root) if n.startswith("v=") and n[2:].isdigit()]
+        version = next((v for v in sorted(versions, reverse=True)
+                        if "_SUCCESS" in list_names(spark, f"{root.rstrip('/')}/v={v}")), 0)
     if version < 1:
         return None
     return spark.read.parquet(f"{root.rstrip('/')}/v={version}")
@@ -214,14 +217,18 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-def _read_source(uri: str) -> bytes:
+def _source_chunks(uri: str, size: int = 8 << 20) -> Iterator[bytes]:
+    """The bytes of a source, piece by piece, so that a large object never lies in memory whole."""
     if uri.startswith("http://") or uri.startswith("https://"):
         from urllib.request import urlopen
         with urlopen(uri, timeout=60) as resp:
-            return resp.read()
+            while chunk := resp.read(size):
+                yield chunk
+        return
     fs, path = filesystem(uri)
     with fs.open_input_stream(path) as src:
-        return src.read()
+        while chunk := src.read(size):
+            yield chunk
 
 
 def _copy_task(retries: int, dry_run: bool):
@@ -235,9 +242,9 @@ def _copy_task(retries: int, dry_run: bool):
                 for _ in range(max(1, retries)):
                     try:
                         if dry_run:
-                            ok, nbytes, err = True, 0, None
+                            ok, nbytes, err = False, None, "not copied: dry run"
                         else:
-                            nbytes = write_whole(dst, [_read_source(src)])
+                            nbytes = write_whole(dst, _source_chunks(src))
                             ok, err = True, None
                         break
                     except Exception as exc:  # each failure becomes a result row
@@ -261,7 +268,8 @@ def copy_objects(plan: DataFrame, retries: int = 5, dry_run: bool = False,
     """Copy each ``source`` to ``destination``; one result row per file, computed once.
 
     ``concurrency`` bounds the number of copy tasks.  A failure is retried
-    and then reported as a row; it never stops the other copies.
+    and then reported as a row; it never stops the other copies.  ``ok`` is
+    true only for a file that was copied, so never in a dry run.
     """
     n = concurrency or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     work = plan.select("source", "destination").repartition(n)
