@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,10 +193,27 @@ def promote_staged(spark: SparkSession, root: str) -> DataFrame:
     tops = updated.select(F.col("id").alias("dataid"),
                           F.regexp_extract("index", r"^s3://[^/]+/([^/]+)/", 1).alias("top"))
     pipe.write_merged_indexes(merged, target, tops)
-    writers.write_snapshot(updated, target + "/catalog")
+    writers.write_catalog(updated, csv_path=target + "/catalog_csv", json_path=target + "/catalog_json")
     return merged
 
 
 def ingest_station_files(spark: SparkSession, root: str) -> DataFrame:
     """Register the station tree's files: upload log, headerless yearly indexes, catalog entries."""
     return pipe.ingest_station_files(table(spark, root, "listing_lines"), out_dir(spark, "ingest_station_files"))
+
+
+def find_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files of the provider mirror that cover 2015 through 2019."""
+    return idx.find_files(table(spark, root, "ledger"), table(spark, root, "catalog_entries"), "provider_mirror",
+                          datetime(2015, 1, 1), datetime(2020, 1, 1))
+
+
+FIND_FILES_SQL = """
+SELECT entry_id, dataid, title, start, stop, 's3://arx-open/' || CASE WHEN starts_with(fullname, 'pub/data/')
+       THEN substr(fullname, 10) ELSE fullname END AS datakey, filesize
+FROM (SELECT l.*, c.title, coalesce(lead(start) OVER (PARTITION BY dataid, year
+             ORDER BY filename, fullname, filesize, entry_id), start) AS stop
+      FROM ledger l JOIN catalog_entries c ON c.id = l.dataid AND list_contains(c.collections, 'provider_mirror')
+      WHERE l.status = 0 AND l.start IS NOT NULL AND l.year > 0)
+WHERE start < TIMESTAMP '2020-01-01' AND (start >= TIMESTAMP '2015-01-01' OR stop > TIMESTAMP '2015-01-01')
+"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archspark.jobs.base import NEWEST_LISTING_SQL, newest_listing, table
+from archspark.jobs.base import NEWEST_LISTING_SQL, newest_listing, out_dir, table
 from archspark.operators import ledger as led
 from archspark.operators import transfer as tr
 from archspark.plans import pipelines as pipe
+from archspark.sinks.writers import read_snapshot, write_snapshot
 from archspark.sources.listing import read_listing
 from archspark.sources.rules import read_naming_rules
 
@@ -188,3 +189,56 @@ SELECT source, arg_max(destination, (finished_at, attempt_id)) AS destination, c
        arg_max(error, (finished_at, attempt_id)) AS error
 FROM copy_results GROUP BY source HAVING NOT arg_max(ok, (finished_at, attempt_id))
 """
+
+
+def ledger_history(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger as version 5 left it."""
+    return led.ledger_as_of(table(spark, root, "ledger_log"), 5)
+
+
+LEDGER_HISTORY_SQL = """
+SELECT row_id, fullname, split_part(fullname, '/', -1) AS filename, filesize, start, dataid, base, year, status
+FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY version DESC, change_id DESC) AS k
+      FROM ledger_log WHERE version <= 5)
+WHERE k = 1 AND NOT removed
+"""
+
+
+def checksum_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Held files stored with other bytes than the provider's, saved as a queue of copies to make again."""
+    found = led.checksum_mismatch(table(spark, root, "ledger"), table(spark, root, "object_checksums"),
+                                  table(spark, root, "file_descriptions"))
+    queue = out_dir(spark, "checksum_mismatch") + "/queue"
+    write_snapshot(found, queue)
+    return read_snapshot(spark, queue)
+
+
+CHECKSUM_MISMATCH_SQL = """
+WITH held AS (
+  SELECT DISTINCT fullname, 'https://archive.example.org/' || fullname AS source,
+         CASE WHEN starts_with(fullname, 'pub/data/') THEN substr(fullname, 10) ELSE fullname END AS path
+  FROM ledger WHERE status = 0),
+last AS (SELECT path, arg_max(coalesce(sha1, ''), (checked_at, check_id)) AS sha1 FROM object_checksums GROUP BY path),
+stored AS (SELECT path, lower(hex(from_base64(sha1))) AS stored_sha1 FROM last
+           WHERE regexp_full_match(sha1, '[A-Za-z0-9+/]{27}=')),
+given AS (SELECT Name AS source, lower(Checksum) AS digest FROM file_descriptions
+          WHERE ChecksumAlgorithm = 'SHA1' AND regexp_full_match(Checksum, '[0-9A-Fa-f]{40}'))
+SELECT fullname, source, 's3://arx-open/' || path AS destination, stored_sha1, min(digest) AS provider_sha1
+FROM held JOIN stored USING (path) JOIN given USING (source)
+GROUP BY fullname, source, path, stored_sha1 HAVING NOT bool_or(digest = stored_sha1)
+"""
+
+
+def joint_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Days that every two datasets of a mission share."""
+    return led.joint_coverage(table(spark, root, "ledger"))
+
+
+JOINT_COVERAGE_SQL = """
+WITH d AS (
+  SELECT DISTINCT regexp_extract(fullname, '^pub/data/([^/]*)/', 1) AS mission, dataid, CAST(start AS DATE) AS day
+  FROM ledger WHERE status = 0 AND start IS NOT NULL AND regexp_matches(fullname, '^pub/data/[^/]*/'))
+SELECT a.mission, a.dataid AS dataset_a, b.dataid AS dataset_b, count(*) AS days, min(a.day) AS first_day,
+       max(a.day) AS last_day
+FROM d a JOIN d b ON a.mission = b.mission AND a.day = b.day AND a.dataid < b.dataid GROUP BY ALL
+"""

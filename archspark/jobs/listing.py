@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from archspark.jobs.base import NEWEST_LISTING_SQL, newest_listing, table
+from archspark.jobs.base import NEWEST_LISTING_SQL, newest_listing, out_dir, table
 from archspark.operators import listing as lst
 from archspark.operators import naming
 from archspark.operators.ledger import flag_modified as flag
+from archspark.plans import pipelines as pipe
 from archspark.sources.listing import lines_of, read_listing as parse, read_tree_listing as tree
 from archspark.sources.rules import read_naming_rules as rules_of
 
@@ -128,9 +129,8 @@ def time_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Newest-listing data files that have no dataset or no time, with the reason."""
-    _, rejects = naming.split_rejects(_stamped(spark, root))
-    return rejects.select("line_id", "line", "fullname", "dataid", "reason", "year")
+    """Newest-listing data files that have no dataset or no time, with the reason; both parts are saved."""
+    return pipe.quarantine_rejects(_stamped(spark, root), out_dir(spark, "split_rejects"))
 
 
 def reject_report(spark: SparkSession, root: str) -> DataFrame:

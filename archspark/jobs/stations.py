@@ -67,3 +67,18 @@ def slice_series(spark: SparkSession, root: str) -> DataFrame:
     """East and vertical readings from 2000 through 2019."""
     return st.slice_series(_frames(spark, root), datetime(2000, 1, 1), datetime(2020, 1, 1),
                            ["east", "vertical"])
+
+
+def electrojet_index(spark: SparkSession, root: str) -> DataFrame:
+    """Auroral current strength at every time, from stations between 40 and 80 degrees north."""
+    return st.electrojet_index(_frames(spark, root))
+
+
+ELECTROJET_INDEX_SQL = """
+WITH r AS (SELECT time, unnest(ids) AS id, unnest(lat) AS lat, unnest(north) AS north FROM station_frames),
+ok AS (SELECT * FROM r WHERE id <> '' AND isfinite(lat) AND lat BETWEEN 40 AND 80 AND isfinite(north)),
+t AS (SELECT time, max(north) AS upper, min(north) AS lower, count(DISTINCT id) AS stations FROM ok GROUP BY time)
+SELECT t.time, upper, lower, upper - lower AS span, min(id) FILTER (WHERE north = upper) AS upper_station,
+       min(id) FILTER (WHERE north = lower) AS lower_station, stations
+FROM t JOIN ok ON ok.time = t.time GROUP BY t.time, upper, lower, stations
+"""

@@ -23,11 +23,25 @@ ISO_FIELD = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?$"
 def with_next_start(df: DataFrame, order: list[str]) -> DataFrame:
     """``stop`` = next row's start within (dataid, year) in ``order``; the last keeps its own.
 
-    A sort-based window over dataset-year groups; each group is sorted and
-    streamed once, spilling to disk when large.
+    Rows are range-partitioned in that order, so one large dataset-year spans
+    several slices.  The window runs inside each slice; a slice's last row
+    takes the first start of the dataset-year's next slice, from a table with
+    one row per dataset-year and slice.  The slices are stored once, because
+    their sampled bounds could differ on recomputation.
     """
-    w = Window.partitionBy("dataid", "year").orderBy(*order)
-    return df.withColumn("stop", F.coalesce(F.lead("start").over(w), F.col("start")))
+    group = ["dataid", "year"]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = materialize(df.repartitionByRange(parts, *group, *order).withColumn("_slice", F.spark_partition_id()))
+    firsts = rows.groupBy(*group, "_slice").agg(F.min_by("start", F.struct(*order, "start")).alias("_first"))
+    following = firsts.select(*[F.col(c).alias("_" + c) for c in group], F.col("_slice").alias("_at"),
+                              F.lead("_first").over(Window.partitionBy(*group).orderBy("_slice")).alias("_next"))
+    inside = Window.partitionBy(*group, "_slice").orderBy(*order, "start")
+    led = rows.withColumn("_lead", F.lead(F.struct("start")).over(inside))
+    same = (F.col("_slice") == F.col("_at")) & F.col("dataid").eqNullSafe(F.col("_dataid")) \
+        & F.col("year").eqNullSafe(F.col("_year"))
+    return led.join(following, same, "left").withColumn(
+        "stop", F.coalesce(F.when(F.col("_lead").isNull(), F.col("_next")).otherwise(F.col("_lead.start")), "start")) \
+        .drop("_slice", "_lead", "_next", "_at", "_dataid", "_year")
 
 
 def build_index(ledger: DataFrame, dest_prefix: str = OPEN_BUCKET) -> DataFrame:
@@ -243,3 +257,21 @@ def stale_indexes(published: DataFrame, expected: DataFrame) -> DataFrame:
     extra = pub.exceptAll(exp).withColumn("change", F.lit("extra"))
     missing = exp.exceptAll(pub).withColumn("change", F.lit("missing"))
     return extra.unionByName(missing).select("dataid", "year", "datakey", "change")
+
+
+def find_files(ledger: DataFrame, catalog: DataFrame, collection: str | None, begin, end,
+               dest_prefix: str = OPEN_BUCKET) -> DataFrame:
+    """Held files of a collection's datasets whose span meets ``[begin, end)``, with the keys to read them from.
+
+    A file lasts until its dataset-year's next file starts.  ``collection`` None means every catalog entry.
+    """
+    if collection is not None:
+        catalog = catalog.filter(F.array_contains("collections", F.lit(collection)))
+    held = ledger.filter((F.col("status") == 0) & F.col("start").isNotNull() & (F.col("year") > 0)) \
+        .select("entry_id", "dataid", "year", "start", "filename", "fullname", "filesize") \
+        .join(catalog.select(F.col("id").alias("dataid"), "title"), "dataid")
+    begin, end = F.lit(begin).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    rows = with_next_start(held, ["filename", "fullname", "filesize", "entry_id"])
+    return rows.filter((F.col("start") < end) & ((F.col("start") >= begin) | (F.col("stop") > begin))).select(
+        "entry_id", "dataid", "title", "start", "stop",
+        F.concat(F.lit(dest_prefix), strip_leading(F.col("fullname"), DATA_ROOT)).alias("datakey"), "filesize")

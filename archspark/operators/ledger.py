@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from archspark.functions.paths import basename, strip_leading
 from archspark.operators.common import latest_by
 
 KEY = ["fullname", "filesize"]
@@ -175,3 +176,56 @@ def holdings_by_dataset_year(ledger: DataFrame) -> DataFrame:
     return held.groupBy("dataid", "year").agg(
         F.count(F.lit(1)).alias("files"), F.sum("filesize").alias("bytes"),
         F.min("start").alias("first_start"), F.max("start").alias("last_start"))
+
+
+def ledger_as_of(log: DataFrame, version: int) -> DataFrame:
+    """Ledger rows as they stood after ``version``, from the log of what each version changed.
+
+    A row's state is the last change up to that version; rows then removed are left out.
+    """
+    cols = ["fullname", "filesize", "start", "dataid", "base", "year", "status"]
+    state = latest_by(log.filter(F.col("version") <= version), ["row_id"], [F.col("version"), F.col("change_id")],
+                      [*cols, "removed"])
+    return state.filter(~F.col("removed")).select(
+        "row_id", "fullname", basename(F.col("fullname")).alias("filename"), *cols[1:])
+
+
+def checksum_mismatch(ledger: DataFrame, checks: DataFrame, files: DataFrame, src: str = "https://archive.example.org/",
+                      dest_prefix: str = "s3://arx-open/", data_root: str = "pub/data/") -> DataFrame:
+    """Held files whose latest stored SHA-1 equals none of the provider's, with source and destination to copy again.
+
+    Text that doesn't encode 20 bytes counts as no digest.  Both digests are given as lower-case hexadecimal.
+    """
+    raw = F.expr("try_to_binary(sha1, 'base64')")
+    stored = latest_by(checks, ["path"], [F.col("checked_at"), F.col("check_id")], ["sha1"]) \
+        .select("path", F.when(F.octet_length(raw) == 20, F.lower(F.hex(raw))).alias("stored_sha1")) \
+        .filter(F.col("stored_sha1").isNotNull())
+    given = files.filter((F.col("ChecksumAlgorithm") == "SHA1") & F.col("Checksum").rlike(r"\A[0-9A-Fa-f]{40}\z")) \
+        .select(F.col("Name").alias("source"), F.lower("Checksum").alias("_given"))
+    path = strip_leading(F.col("fullname"), data_root)
+    held = ledger.filter(F.col("status") == 0).select("fullname").distinct().select(
+        "fullname", F.concat(F.lit(src), F.col("fullname")).alias("source"), path.alias("path"))
+    found = held.join(stored, "path").join(given, "source").groupBy("fullname", "source", "path", "stored_sha1").agg(
+        F.min("_given").alias("provider_sha1"), F.max(F.col("_given") == F.col("stored_sha1")).alias("_same"))
+    return found.filter(~F.col("_same")).select("fullname", "source", F.concat(F.lit(dest_prefix), "path").alias("destination"),
+                                                "stored_sha1", "provider_sha1")
+
+
+def joint_coverage(ledger: DataFrame, data_root: str = "pub/data/") -> DataFrame:
+    """Days on which two datasets of a mission both have held files: their number, first and last.
+
+    Each dataset's days of a month are the bits of one number, so the pairs
+    are joined by month and compared with one bitwise AND.
+    """
+    inside = rf"^{data_root}([^/]*)/"
+    held = ledger.filter((F.col("status") == 0) & F.col("start").isNotNull() & F.col("fullname").rlike(inside))
+    months = held.groupBy(F.regexp_extract("fullname", inside, 1).alias("mission"),
+                          F.trunc(F.to_date("start"), "month").alias("month"), "dataid") \
+        .agg(F.bit_or(F.expr("shiftleft(1, day(start) - 1)")).alias("days"))
+    side = lambda p: months.select("mission", "month", F.col("dataid").alias(f"dataset_{p}"), F.col("days").alias(p))
+    both = side("a").join(side("b"), ["mission", "month"]).filter("dataset_a < dataset_b") \
+        .withColumn("both", F.expr("a & b")).filter("both <> 0")
+    return both.groupBy("mission", "dataset_a", "dataset_b").agg(
+        F.sum(F.bit_count("both")).cast("long").alias("days"),
+        F.min(F.expr("date_add(month, bit_count((both & -both) - 1))")).alias("first_day"),
+        F.max(F.expr("date_add(month, length(bin(both)) - 1)")).alias("last_day"))

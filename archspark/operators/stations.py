@@ -148,3 +148,19 @@ def slice_series(frames: DataFrame, start, stop, components=(), station: str | N
     chosen = [c for c in components if c in COMPONENTS] or list(COMPONENTS)
     return df.select("source", "time", "pos", "station_id",
                      *[F.col(c) if c in chosen else F.lit(None).cast("double").alias(c) for c in COMPONENTS])
+
+
+def electrojet_index(frames: DataFrame, lat_min: float = 40, lat_max: float = 80) -> DataFrame:
+    """Span between the highest and lowest northward field over all stations between two latitudes, per time.
+
+    Readings without an id or with a number that isn't finite don't count.
+    Of stations with the same extreme value, the one with the least id is named.
+    """
+    finite = lambda c: F.abs(c) < float("inf")
+    reading = frames.select("time", F.inline(F.arrays_zip("ids", "lat", "north")))
+    reading = reading.filter((F.col("ids") != "") & F.col("lat").between(lat_min, lat_max) & finite(F.col("north")))
+    return reading.groupBy("time").agg(
+        F.max("north").alias("upper"), F.min("north").alias("lower"), (F.max("north") - F.min("north")).alias("span"),
+        F.min(F.struct(-F.col("north"), "ids"))["ids"].alias("upper_station"),
+        F.min(F.struct("north", "ids"))["ids"].alias("lower_station"),
+        F.count_distinct("ids").alias("stations"))

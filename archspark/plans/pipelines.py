@@ -21,6 +21,7 @@ from archspark.operators import naming
 from archspark.operators import transfer as tr
 from archspark.operators.common import with_global_order
 from archspark.operators.listing import filter_data_files
+from archspark.session import materialize
 from archspark.sinks import writers
 from archspark.sources.catalog import read_catalog
 from archspark.sources.index import read_index
@@ -82,6 +83,15 @@ def sync_listing(ledger: DataFrame, listing_lines: DataFrame, rules: DataFrame,
     return stored
 
 
+def quarantine_rejects(stamped: DataFrame, out_root: str) -> DataFrame:
+    """Save the valid files of a stamped listing as ``valid`` and the others as ``rejects``; returns the rejects."""
+    valid, rejects = naming.split_rejects(materialize(stamped))
+    writers.write_snapshot(valid, _out(out_root, "valid"))
+    writers.write_snapshot(rejects.select("line_id", "line", "fullname", "dataid", "reason", "year"),
+                           _out(out_root, "rejects"))
+    return writers.read_snapshot(stamped.sparkSession, _out(out_root, "rejects"))
+
+
 # ---------------------------------------------------------------- bootstrap
 
 def bootstrap_ledger(inventory: DataFrame, rules: DataFrame, report: str = "src-2026-04-02") -> DataFrame:
@@ -131,12 +141,18 @@ def publish_catalog(ledger: DataFrame, catalog: DataFrame, as_of, out_root: str)
     """Recompute coverage of datasets with pending changes and write the catalog sorted by id."""
     dirty_ids = ledger.filter(F.col("status").isin(-1, 1)).select("dataid").distinct()
     coverage = cat.dataset_coverage(ledger, as_of, dirty=dirty_ids).withColumnRenamed("dataid", "id")
-    current = read_catalog(catalog).select("id", "start", "stop", "index", "modification")
-    kept = current.join(coverage.select("id"), "id", "left_anti")
-    merged = kept.unionByName(coverage.select("id", "start", "stop", "index", "modification"))
+    renewed = ["start", "stop", "index", "modification"]
+    current = read_catalog(catalog)
+    fresh = coverage.select("id", F.struct(*renewed).alias("_new"))
+    joined = current.join(fresh, "id", "full_outer")
+    # A recomputed dataset takes all four values, the others keep theirs; the rest of every entry stays.
+    merged = joined.select(*[
+        F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in renewed
+        else F.coalesce(c, F.lit("csv")).alias(c) if c == "indextype" else F.col(c) for c in current.columns])
+    merged = materialize(merged)
     writers.write_catalog(merged, csv_path=_out(out_root, "catalog_csv"),
                           json_path=_out(out_root, "catalog_json"))
-    return merged
+    return merged.select("id", "start", "stop", "index", "modification")
 
 
 # ---------------------------------------------------------------- transfers
@@ -188,15 +204,22 @@ def purge_plan(ledger: DataFrame, inventory: DataFrame, report: str = "dst-2026-
 
 
 def purge_deleted(ledger: DataFrame, inventory: DataFrame, out_root: str, bucket_uri: str,
-                  dry_run: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Write the delete plan, delete (dry run by default) and mark confirmed deletes -2."""
+                  dry_run: bool = True, remove=writers.remove_object) -> tuple[DataFrame, DataFrame]:
+    """Write the delete plan, delete (dry run by default) and mark confirmed deletes -2.
+
+    Every stored version has a result of its own, saved as ``delete_results``.
+    A file is deleted only when all of its versions are.
+    """
     plan = purge_plan(ledger, inventory)
     saved = writers.write_snapshot(plan, _out(out_root, "delete_plan")).first()["version"]
     stored = ledger.sparkSession.read.parquet(f"{_out(out_root, 'delete_plan')}/v={saved}")
-    results = writers.delete_objects(stored.select(F.concat(F.lit(bucket_uri), F.col("key")).alias("path")),
-                                     dry_run=dry_run)
-    done = results.filter(F.col("deleted")).select(
-        F.concat(F.lit(DATA_ROOT), F.substring(F.col("path"), len(bucket_uri) + 1, 1 << 30)).alias("fullname"))
+    results = writers.delete_objects(
+        stored.select(F.concat(F.lit(bucket_uri), F.col("key")).alias("path"), "version_id"),
+        dry_run=dry_run, remove=remove)
+    writers.write_snapshot(results, _out(out_root, "delete_results"))
+    gone = results.groupBy("path").agg(F.min("deleted").alias("all_gone")).filter("all_gone").select(
+        F.substring(F.col("path"), len(bucket_uri) + 1, 1 << 30).alias("key"))
+    done = delete_candidates(ledger).join(gone, "key", "left_semi").select("fullname")
     nxt = led.apply_results(ledger, deleted=done)
     writers.write_snapshot(nxt, _out(out_root, "ledger"))
     return stored, nxt
@@ -231,15 +254,27 @@ STAGED_HEADER = "#start,key,filesize,stop,checksum,checksum_algorithm"
 
 
 def stage_datasets(files: DataFrame, copy_results: DataFrame, movelog: DataFrame,
-                   descriptions: DataFrame, out_root: str, run: str = "run") -> DataFrame:
-    """Stage every pending dataset: staged yearly indexes, a catalog stub and a move-log record each.
-
-    ``copy_results`` stands for the copy outcomes of the pending files.
-    Returns the staged index rows.
+                   descriptions: DataFrame, out_root: str, run: str = "run", copy: bool = False,
+                   src: str = ARCHIVE_URL) -> DataFrame:
+    """Stage every pending dataset: its files, yearly indexes, a catalog stub and a move-log record each.
+
+    ``copy_results`` holds the outcomes of earlier copies of the pending
+    files.  With ``copy``, the files are copied from ``src`` to the staging
+    area now, and these outcomes are saved and used instead.  The stub of a
+    dataset is the JSON file that its move-log record names.  The log is
+    saved whole, earlier records first.  Returns the staged index rows.
     """
-    rows = staged_index(files, copy_results, movelog)
-    roots = cat.dataset_roots(files.join(rows.select("dataid").distinct(), "dataid", "left_semi"))
     staging = _out(out_root, f"staging/{run}/")
+    if copy:
+        pending = cat.pending_datasets(files.select("dataid"), movelog)
+        names = files.join(pending, "dataid", "left_semi").filter(F.col("Name").startswith(src)).select("Name").distinct()
+        inside = strip_leading(F.substring(F.col("Name"), len(src) + 1, 1 << 30), DATA_ROOT)
+        copy_results = writers.copy_objects(names.select(F.col("Name").alias("source"),
+                                                         F.concat(F.lit(staging), inside).alias("destination"))) \
+            .withColumn("attempt_id", F.xxhash64("source", "finished_at"))
+        writers.write_snapshot(copy_results, _out(out_root, "results"))
+    rows = materialize(staged_index(files, copy_results, movelog))
+    roots = cat.dataset_roots(files.join(rows.select("dataid").distinct(), "dataid", "left_semi"), strip=src)
 
     def t(c):
         return F.coalesce(F.date_format(F.col(c), "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(""))
@@ -262,8 +297,10 @@ def stage_datasets(files: DataFrame, copy_results: DataFrame, movelog: DataFrame
         F.date_format("stop", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("stop"),
         F.concat(F.lit(OPEN_BUCKET), F.col("top"), F.lit("/indices/")).alias("index"),
         F.lit("csv").alias("indextype"))).alias("catalog")))
-    stubs = stubs.select("dataid", "root", "top", stub_json.alias("stub"))
-    writers.write_snapshot(stubs, _out(out_root, "catalog_stubs"))
+    stubs = materialize(stubs.select("dataid", "root", "top", stub_json.alias("stub")))
+    stub_path = F.concat(F.lit(staging), F.col("dataid"), F.lit("_stub.json"))
+    writers.write_grouped_text(stubs.select(stub_path.alias("path"), "dataid", F.lit(None).cast("int").alias("year"),
+                                            F.col("stub").alias("line")), [], header=None)
     # New records continue the log's sequence after its greatest seq.
     last_seq = movelog.agg(F.max("seq")).first()[0] or 0
     records = with_global_order(stubs, [F.col("dataid")], ordinal="_n")
@@ -273,9 +310,8 @@ def stage_datasets(files: DataFrame, copy_results: DataFrame, movelog: DataFrame
         F.concat(F.lit(staging), strip_leading(F.col("root"), DATA_ROOT), F.lit("/")).alias("staging"),
         F.substring(strip_leading(F.col("root"), DATA_ROOT), F.length("top") + 2, F.lit(1 << 30)).alias("subdir"),
         F.concat(F.lit(staging), F.col("top"), F.lit("/indices/")).alias("registryloc"),
-        F.concat(F.lit(staging), F.col("dataid"), F.lit("_stub.json")).alias("catalog_stub"),
-        (F.col("_n") + F.lit(last_seq + 1)).alias("seq"))
-    writers.write_snapshot(log, _out(out_root, "move_log"))
+        stub_path.alias("catalog_stub"), (F.col("_n") + F.lit(last_seq + 1)).alias("seq"))
+    writers.write_snapshot(movelog.select(log.columns).unionByName(log), _out(out_root, "move_log"))
     return rows.drop("Name")
 
 
@@ -302,10 +338,12 @@ def promote_staged(index_lines: DataFrame, movelog: DataFrame, catalog: DataFram
     cols = ["dataid", "year", "start", "stop", "datakey", "filesize"]
     replaced = canonical.join(s.select("dataid", "year").distinct(), ["dataid", "year"], "left_anti")
     merged = replaced.select(*cols).unionByName(s.select(*cols))
-    spans = s.groupBy("dataid").agg(F.min("start").alias("start"), F.max("start").alias("stop")) \
-        .withColumnRenamed("dataid", "id")
-    updated = cat.merge_catalog(read_catalog(catalog).select("id", "start", "stop", "title", "index"), spans,
-                                other_cols=["title", "index"])
+    top = F.regexp_extract(F.min("datakey"), r"^[^:/]+://[^/]+/([^/]+)/", 1)
+    spans = s.groupBy("dataid").agg(F.min("start").alias("start"), F.max("start").alias("stop"),
+                                    F.concat(F.lit(open_prefix), top, F.lit("/indices/")).alias("index")) \
+        .withColumnRenamed("dataid", "id").withColumn("indextype", F.lit("csv"))
+    current = read_catalog(catalog)
+    updated = cat.merge_catalog(current, spans, [c for c in current.columns if c not in ("id", "start", "stop")])
     return merged, updated
 
 

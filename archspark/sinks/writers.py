@@ -8,7 +8,7 @@ once per call even when the returned DataFrame is used several times.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -86,12 +86,13 @@ def write_grouped_text(lines: DataFrame, order: list[str], header: str | None =
 
     Rows are hash-partitioned by path and sorted within partitions, so each
     file is streamed by one task in order and never held in memory.  A row
-    with a NULL line makes a file with the header only.  Returns (path,
+    with a NULL line makes a file with the header only; one with a NULL path
+    belongs to no file.  Returns (path,
     dataid, year, rows), computed once.
     """
     spark = lines.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prepared = (lines.repartition(n, "path")
+    prepared = (lines.filter(F.col("path").isNotNull()).repartition(n, "path")
                 .sortWithinPartitions("path", F.col("line").isNull().desc(), *order)
                 .select("path", "dataid", F.col("year").cast("int"), "line"))
     written = prepared.mapInArrow(_write_grouped(header), WRITTEN_SCHEMA)
@@ -278,38 +279,58 @@ def copy_objects(plan: DataFrame, retries: int = 5, dry_run: bool = False,
 
 DELETE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
+    T.StructField("version_id", T.StringType()),
     T.StructField("deleted", T.BooleanType()),
     T.StructField("skipped", T.BooleanType()),
     T.StructField("error", T.StringType()),
 ])
 
 
-def _delete_task(dry_run: bool):
+def remove_object(uri: str, version_id: str | None) -> None:
+    """Delete one object, or one stored version of it for good (object stores only)."""
+    if version_id is None:
+        fs, path = filesystem(uri)
+        fs.delete_file(path)
+        return
+    if not uri.startswith("s3://"):
+        raise ValueError(f"no stored versions at {uri}")
+    import boto3
+    bucket, key = uri[len("s3://"):].split("/", 1)
+    boto3.client("s3").delete_object(Bucket=bucket, Key=key, VersionId=version_id)
+
+
+def _delete_task(dry_run: bool, remove: Callable[[str, str | None], None]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {k: [] for k in DELETE_SCHEMA.names}
-            for uri in batch.column("path").to_pylist():
+            for uri, version in zip(batch.column("path").to_pylist(), batch.column("version_id").to_pylist()):
                 skipped = uri is None or uri.endswith("/")
                 deleted, err = False, None
                 if not skipped and not dry_run:
                     try:
-                        fs, path = filesystem(uri)
-                        fs.delete_file(path)
+                        remove(uri, version)
                         deleted = True
                     except Exception as exc:  # reported per object; the rest continue
                         err = f"{type(exc).__name__}: {exc}"
                 out["path"].append(uri)
+                out["version_id"].append(version)
                 out["deleted"].append(deleted)
                 out["skipped"].append(skipped)
                 out["error"].append(err)
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("path", pa.string()), ("deleted", pa.bool_()), ("skipped", pa.bool_()),
+                ("path", pa.string()), ("version_id", pa.string()), ("deleted", pa.bool_()), ("skipped", pa.bool_()),
                 ("error", pa.string())]))
     return run
 
 
-def delete_objects(plan: DataFrame, dry_run: bool = True, concurrency: int | None = None) -> DataFrame:
-    """Delete each ``path`` (directory markers ending '/' are skipped); one result row each."""
+def delete_objects(plan: DataFrame, dry_run: bool = True, concurrency: int | None = None,
+                   remove: Callable[[str, str | None], None] = remove_object) -> DataFrame:
+    """Delete each ``path`` (directory markers ending '/' are skipped); one result row each.
+
+    A plan with ``version_id`` deletes exactly those stored versions.
+    ``remove(path, version_id)`` does the deletion of one object.
+    """
     n = concurrency or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    work = plan.select("path").repartition(n)
-    return materialize(work.mapInArrow(_delete_task(dry_run), DELETE_SCHEMA))
+    version = F.col("version_id") if "version_id" in plan.columns else F.lit(None).cast("string").alias("version_id")
+    work = plan.select("path", version).repartition(n)
+    return materialize(work.mapInArrow(_delete_task(dry_run, remove), DELETE_SCHEMA))
