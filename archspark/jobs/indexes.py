@@ -211,8 +211,8 @@ def find_files(spark: SparkSession, root: str) -> DataFrame:
 FIND_FILES_SQL = """
 SELECT entry_id, dataid, title, start, stop, 's3://arx-open/' || CASE WHEN starts_with(fullname, 'pub/data/')
        THEN substr(fullname, 10) ELSE fullname END AS datakey, filesize
-FROM (SELECT l.*, c.title, coalesce(lead(start) OVER (PARTITION BY dataid, year
-             ORDER BY filename, fullname, filesize, entry_id), start) AS stop
+FROM (SELECT l.*, c.title, coalesce(lead(l.start) OVER (PARTITION BY dataid, year
+             ORDER BY filename, fullname, filesize, entry_id), l.start) AS stop
       FROM ledger l JOIN catalog_entries c ON c.id = l.dataid AND list_contains(c.collections, 'provider_mirror')
       WHERE l.status = 0 AND l.start IS NOT NULL AND l.year > 0)
 WHERE start < TIMESTAMP '2020-01-01' AND (start >= TIMESTAMP '2015-01-01' OR stop > TIMESTAMP '2015-01-01')
