@@ -8,12 +8,15 @@ Each new chunk is checked against the sentencepiece library.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import heapq
 import re
+import sys
 from collections.abc import Iterator
 from itertools import chain, filterfalse
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # how pieces write a space
 KNOWN_CHUNKS = 400_000  # encoded chunks that a worker keeps; older ones are encoded again
 PENDING_CHARS = 1 << 20
-LONG_CHUNK = 80  # characters from which a heap finds the next pair faster than a search
+LONG_CHUNK = 80  # characters above which a chunk has a heap of its own
 NEVER = float("inf")
+PAIR = 1 << 32  # above all symbols, so that left * PAIR + right names a pair
 
 
 class PieceEncoder:
@@ -44,38 +48,80 @@ class PieceEncoder:
         # A line break that is in no longer piece splits chunks as well.
         cut = "" if any("\n" in p for p in long) else "\n"
         self.chunks = re.compile(f"{cut}|{SPACE}*[^{SPACE}{cut}]+|{SPACE}+" if cut else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        self._pair_table()
         self.known: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
         self.mismatches = 0
 
-    def _ids(self, symbols: list[str]) -> tuple[int, ...]:
+    def _ids(self, symbols: list[str]) -> list[int]:
         pieces, ids = self.pieces, []
         for s in symbols:
             known = pieces.get(s)
             ids.extend((known,) if known is not None else (self.bytes[b] for b in s.encode()))
-        return tuple(ids)
-
-    def merge(self, chunk: str) -> tuple[int, ...]:
-        """Ids of one chunk.  The agenda has the cost of joining each symbol with the next one."""
-        if len(chunk) > LONG_CHUNK:
-            return self.merge_long(chunk)
-        cost, symbols = self.costs.get, list(chunk)
-        agenda = [cost(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
-        while agenda:
-            least = min(agenda)
-            if least == NEVER:
+        return ids
+
+    def _pair_table(self) -> None:
+        """Sorted pairs of symbols that make a piece.  A symbol is a piece, or a character that isn't one, by its code point."""
+        size = len(self.names)
+        self.characters = np.arange(size, size + sys.maxunicode + 1, dtype=np.int64)
+        for p, i in self.pieces.items():
+            if len(p) == 1:
+                self.characters[ord(p)] = i
+        symbol = lambda s: self.characters[ord(s)] if len(s) == 1 else self.pieces.get(s)
+        pairs = [(a * PAIR + b, cost, self.pieces[p]) for p, cost in self.costs.items() for k in range(1, len(p))
+                 if (a := symbol(p[:k])) is not None and (b := symbol(p[k:])) is not None]
+        keys, costs, joined = (np.array(c) for c in zip(*sorted(pairs)))
+        self.pairs, self.pair_costs, self.joined = keys, np.append(costs, NEVER), joined
+
+    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place of each pair in the table; the place after the last means that it makes no piece."""
+        keys = left * PAIR + right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[np.minimum(at, len(self.pairs) - 1)] == keys, at, len(self.pairs))
+
+    def merge(self, chunks: list[str]) -> list[list[int]]:
+        """Ids of each chunk.
+
+        The agendas of all chunks with equally many symbols are the rows of one table.  A step joins the best pair
+        of every row, which leaves all of them one symbol shorter, where they meet the chunks of that length.
+        """
+        out: list[list[int]] = [[]] * len(chunks)
+        lengths = np.array([len(c) for c in chunks], dtype=np.int64)
+        for i in np.flatnonzero(lengths > LONG_CHUNK):
+            out[i] = self.merge_long(chunks[i])
+        short = np.flatnonzero(lengths <= LONG_CHUNK)
+        text = np.frombuffer("".join([chunks[i] for i in short]).encode("utf-32-le"), dtype=np.uint32)
+        starts = np.cumsum(lengths[short]) - lengths[short]
+        most = int(lengths[short].max(initial=0))
+        who, symbols, agenda = short[:0], np.zeros((0, most), np.int64), np.zeros((0, max(most - 1, 0)), np.int64)
+        for n in range(most, 0, -1):
+            new = lengths[short] == n
+            fresh = self.characters[text[starts[new][:, None] + np.arange(n)]]
+            who, symbols = np.concatenate([who, short[new]]), np.concatenate([symbols, fresh])
+            agenda = np.concatenate([agenda, self._find(fresh[:, :-1], fresh[:, 1:])])
+            rows = np.arange(len(who))
+            best = self.pair_costs[agenda].argmin(axis=1) if n > 1 else np.zeros(len(who), np.int64)
+            going = agenda[rows, best] < len(self.pairs) if n > 1 else np.zeros(len(who), bool)
+            for i, ids in zip(who[~going].tolist(), symbols[~going].tolist()):
+                out[i] = ids
+            who, symbols, agenda, best = who[going], symbols[going], agenda[going], best[going]
+            if n == 1:
                 break
-            i = agenda.index(least)
-            joined = symbols[i] = symbols[i] + symbols.pop(i + 1)
-            del agenda[i]
-            if i:
-                agenda[i - 1] = cost(symbols[i - 1] + joined, NEVER)
-            if i < len(agenda):
-                agenda[i] = cost(joined + symbols[i + 1], NEVER)
-        return self._ids(symbols)
-
-    def merge_long(self, chunk: str) -> tuple[int, ...]:
-        """The same with a heap, for chunks of any length."""
+            rows = np.arange(len(who))
+            symbols[rows, best] = self.joined[agenda[rows, best]]
+            symbols = symbols[np.arange(n) != best[:, None] + 1].reshape(len(who), n - 1)
+            agenda = agenda[np.arange(n - 1) != best[:, None]].reshape(len(who), n - 2)
+            for at in (best - 1, best):  # the joined symbol with the one before it, and with the one after it
+                ok = (at >= 0) & (at < n - 2)
+                agenda[rows[ok], at[ok]] = self._find(symbols[rows[ok], at[ok]], symbols[rows[ok], at[ok] + 1])
+        size = len(self.names)
+        for i in short:
+            if out[i] and max(out[i]) >= size:
+                out[i] = [k for s in out[i] for k in ((s,) if s < size else [self.bytes[b] for b in chr(s - size).encode()])]
+        return out
+
+    def merge_long(self, chunk: str) -> list[int]:
+        """Ids of one chunk of any length, with a heap as its agenda."""
         cost, n = self.costs.get, len(chunk)
         symbols: list[str | None] = list(chunk)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -107,15 +153,25 @@ class PieceEncoder:
             else:
                 self.known[c] = ids
         head = len(self.library.encode("\n"))
-        for c, truth in zip(fresh, self.library.encode(["\n" + c.replace(SPACE, " ") for c in fresh])):
-            ids = self.merge(c)
-            if list(ids) != truth[head:]:
+        truths = self.library.encode(["\n" + c.replace(SPACE, " ") for c in fresh])
+        for c, ids, truth in zip(fresh, self.merge(fresh), truths):
+            if ids != truth[head:]:
                 self.mismatches += 1
-                ids = tuple(truth[head:])
-            self.known[c] = ids
+                ids = truth[head:]
+            self.known[c] = tuple(ids)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text, as the library's ``encode`` gives them."""
+        # Millions of new tuples would set off the garbage collector again and again, and none is part of a cycle.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
         split = [self.chunks(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > KNOWN_CHUNKS:
             self.older, self.known = self.known, {}
@@ -153,16 +209,20 @@ def in_parts(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
+def _encoded(tool: PieceEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[list[int]], list[str]]]:
+    """Document ids, piece ids and decoded texts, a part of a batch at a time."""
+    for batch in batches:
+        texts = [t or "" for t in batch.column(1).to_pylist()]
+        for a, z in in_parts(texts):
+            ids = tool.encode(texts[a:z])
+            yield batch.column(0).slice(a, z - a), ids, tool.library.decode(ids)
+
+
 def _encode(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = encoder(name)
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, z in in_parts(texts):
-                ids = tool.encode(texts[a:z])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, z - a), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array(tool.library.decode(ids), pa.string())], names=["id", "ids", "decoded"])
+        for docs, ids, decoded in _encoded(encoder(name), batches):
+            yield pa.RecordBatch.from_arrays([docs, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
+                                             names=["id", "ids", "decoded"])
     return run
 
 
@@ -180,14 +240,13 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
 
 def _digest(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = encoder(name).names
-        sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
-        for batch in _encode(name)(batches):
-            ids = batch.column(1).to_pylist()
+        tool = encoder(name)
+        names, sha = tool.names, lambda t: hashlib.sha256(t.encode()).hexdigest()
+        for docs, ids, decoded in _encoded(tool, batches):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(i) for i in ids], pa.int64()),
+                [docs, pa.array([len(i) for i in ids], pa.int64()),
                  pa.array([sha(",".join([names[k] for k in i])) for i in ids], pa.string()),
-                 pa.array([sha(t) for t in batch.column(2).to_pylist()], pa.string())],
+                 pa.array([sha(t) for t in decoded], pa.string())],
                 names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
     return run
 
