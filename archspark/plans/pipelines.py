@@ -158,8 +158,8 @@ def publish_catalog(ledger: DataFrame, catalog: DataFrame, as_of, out_root: str)
 # ---------------------------------------------------------------- transfers
 
 def transfer_pending(ledger: DataFrame, copy_results: DataFrame, out_root: str, cap_gb: float = 2000,
-                     src: str = ARCHIVE_URL, copy: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Plan pending copies under the cap, copy them, and mark confirmed copies as held.
+                     src: str = ARCHIVE_URL, copy: bool = False, dst: str = OPEN_BUCKET) -> tuple[DataFrame, DataFrame]:
+    """Plan pending copies from ``src`` to ``dst`` under the cap, copy them, and mark confirmed copies as held.
 
     ``copy_results`` holds the outcomes of the copies (with ``copy`` true the
     copies are run now and their results used instead).  Returns the next
@@ -167,7 +167,7 @@ def transfer_pending(ledger: DataFrame, copy_results: DataFrame, out_root: str,
     """
     plan = tr.plan_transfer(ledger, cap_gb)
     planned = tr.plan_copy(ledger.join(plan.select("fullname", "filesize"), ["fullname", "filesize"],
-                                       "left_semi"), src=src)
+                                       "left_semi"), src=src, dst=dst)
     writers.write_snapshot(planned, _out(out_root, "plan"))
     if copy:
         copy_results = writers.copy_objects(

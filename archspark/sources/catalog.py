@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from archspark.functions.times import iso_utc
 
-CATALOG_TEXT = ["id", "index", "title", "indextype", "filetype", "description", "resource",
-                "citation", "contact", "about"]
 CATALOG_TIMES = ["start", "stop", "modification", "creation"]
 CATALOG_COLUMNS = ["id", "index", "title", "start", "stop", "modification", "indextype", "filetype",
                    "description", "resource", "creation", "citation", "contact", "about",
@@ -26,15 +24,15 @@ def read_catalog(entries: DataFrame) -> DataFrame:
 def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     """Catalog rows from JSON documents holding a ``catalog`` array.
 
-    Accepts whole entries and stubs that list one-key objects; an entry keyed
-    by ``dataset_id`` instead of ``id`` is accepted too.  Returns the catalog
+    Accepts whole entries and stubs that list the fields of one dataset as
+    one-key objects; an entry keyed by ``dataset_id`` instead of ``id`` is accepted too.  Returns the catalog
     columns as text, ready for :func:`read_catalog`.
     """
     doc = spark.read.option("multiLine", "true").json(path)
     if "catalog" not in doc.columns:
         return spark.createDataFrame([], ",".join(f"{c} string" for c in CATALOG_COLUMNS[:-1])
                                      + ",collections array<string>")
-    entries = doc.select(F.explode("catalog").alias("e")).select("e.*")
+    entries = doc.select(F.explode(_join_stub(doc.schema["catalog"].dataType.elementType.names)).alias("e")).select("e.*")
     cols = set(entries.columns)
     out = []
     for c in CATALOG_COLUMNS:
@@ -49,6 +47,16 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     return entries.select(*out)
 
 
+def _join_stub(keys: list[str]) -> Column:
+    """The ``catalog`` array, with one-key objects of a single dataset joined to one entry."""
+    single = F.forall("catalog", lambda e: F.size(F.array_compact(F.array(*[F.when(e[k].isNotNull(), 1) for k in keys]))) <= 1)
+    ids = [k for k in ("id", "dataset_id") if k in keys]
+    named = F.array_distinct(F.array_compact(F.flatten(F.array(*[F.col("catalog")[k].cast("array<string>") for k in ids])))) \
+        if ids else F.array()
+    joined = F.struct(*[F.get(F.array_compact(F.col("catalog")[k]), F.lit(0)).alias(k) for k in keys])
+    return F.when(single & (F.size(named) == 1), F.array(joined)).otherwise(F.col("catalog"))
+
+
 def read_dataset_descriptions(descriptions: DataFrame) -> DataFrame:
     """Provider dataset descriptions as catalog rows."""
     return descriptions.select(

@@ -1,10 +1,13 @@
 """Copies are real, and only real copies count."""
 
 import os
+from datetime import datetime
 
 from archspark.plans import pipelines
 from archspark.sinks import writers
 
+from tests.conftest import rows
+
 
 def test_snapshot_without_marker_is_skipped(spark, tmp_path):
     root = str(tmp_path / "s")
@@ -23,6 +26,19 @@ def test_copy_objects_copies_or_says_so(spark, tmp_path):
     assert (tmp_path / "b").read_bytes() == b"abc"
 
 
+def test_pending_files_are_held_once_copied(spark, tmp_path):
+    (tmp_path / "site/pub/data/m").mkdir(parents=True)
+    (tmp_path / "site/pub/data/m/a").write_bytes(b"abc")
+    ledger = spark.createDataFrame(
+        [(f"pub/data/m/{n}", 3, n, "D", "pub/data/m", 2020, datetime(2020, 1, 1), 1) for n in ("a", "missing")],
+        "fullname string, filesize long, filename string, dataid string, base string, year int, start timestamp_ntz, status int")
+    after, summary = pipelines.transfer_pending(ledger, None, f"{tmp_path}/out", src=f"{tmp_path}/site/",
+                                                dst=f"{tmp_path}/store/", copy=True)
+    assert rows(after, "filename", "status") == [("a", 0), ("missing", 1)]
+    assert (tmp_path / "store/m/a").read_bytes() == b"abc"
+    assert rows(summary, "attempts", "successes", "failures", "bytes") == [(2, 1, 1, 3)]
+
+
 def test_station_files_of_one_name_are_all_kept(spark):
     # Two files of the same name in different folders of a made-up tree.
     names = ["station/a/20200101.txt", "station/b/20200101.txt"]
