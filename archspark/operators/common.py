@@ -1,4 +1,4 @@
-"""Shared building blocks: size-checked broadcast, latest-record selection and
+"""Shared building blocks: even spreading, latest-record selection and
 global ordinals over a total order without a single-partition window."""
 
 from __future__ import annotations
@@ -14,20 +14,6 @@ from pyspark.sql import types as T
 
 from archspark.session import materialize
 
-# Largest dimension table broadcast to every task.  Larger tables fall back to
-# a shuffle join, which adaptive execution may still turn into a broadcast.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; otherwise leave the join to the planner.
-
-    Meant for small dimension tables (rules, catalogs, parameter lists) that
-    are cheap to count, ideally cached.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread evenly over the cluster when it arrives in fewer partitions
     than there are task slots, e.g. from one gzip file or one Parquet row

@@ -9,7 +9,7 @@ from archspark.functions.cast import try_cast
 
 from archspark.functions.paths import basename, split_uri, strip_leading
 from archspark.functions.times import iso_utc, make_utc
-from archspark.operators.common import broadcast_if_small, latest_by
+from archspark.operators.common import latest_by
 from archspark.session import materialize
 from archspark.sources.index import split_index_lines
 
@@ -63,16 +63,15 @@ def index_gaps(index_rows: DataFrame, factor: float = 3.0) -> DataFrame:
     files sharing a start) are not steps.  The usual step, ``cadence_seconds``,
     is the approximate median step of the dataset: a bounded-memory quantile
     sketch with map-side partial aggregation, so a dataset holding a large
-    share of the files never gathers its steps in one task.  The steps are
-    stored once and the one-row-per-dataset cadences are broadcast back after
-    a size check.
+    share of the files never gathers its steps in one task.  The steps and
+    the one-row-per-dataset cadences are stored once, so that Spark knows their
+    size when it picks the join.
     """
     gap = F.unix_seconds(F.col("stop").cast("timestamp")) - F.unix_seconds(F.col("start").cast("timestamp"))
     steps = materialize(index_rows.select("dataid", "year", "start", "stop", gap.alias("gap_seconds"))
                         .filter(F.col("gap_seconds") > 0))
-    cadence = (steps.groupBy("dataid")
-               .agg(F.percentile_approx("gap_seconds", 0.5).alias("cadence_seconds")).cache())
-    joined = steps.join(broadcast_if_small(cadence), "dataid")
+    cadence = materialize(steps.groupBy("dataid").agg(F.percentile_approx("gap_seconds", 0.5).alias("cadence_seconds")))
+    joined = steps.join(cadence, "dataid")
     return joined.filter(F.col("gap_seconds") > F.lit(factor) * F.col("cadence_seconds")).select(
         "dataid", "year", "start", "stop", "gap_seconds", "cadence_seconds")
 
