@@ -2,7 +2,7 @@
 
 Two lines are within one edit of each other if leaving out one word makes them equal: a word of each at the same
 place (changed), or a word of the longer one (added).  So every line emits a hash for each word left out,
-equal hashes meet in a join, and the words themselves are compared after that.  Only lines
+equal hashes meet in a join, and the words themselves are compared after that.  Only long lines
 that share their first or last half with another line can have such a neighbour; the others emit nothing.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from archspark.session import materialize
 
-LEAST_WORDS = 5  # shorter lines say too little to be called copies and always stay
-EDIT_WORDS = 12  # shorter lines must be equal: one word is too much of them
+EDIT_WORDS = 5  # shorter lines must be equal: one word is too much of them
+HALVED_WORDS = 12  # halves of shorter lines are so short that most lines share one
 _SPACE = r"[\x20\x09\x0B-\x0D]+"
 
 
@@ -22,13 +22,24 @@ def _words(line: Column) -> Column:
     return F.filter(F.split(line, _SPACE), lambda w: w != "")
 
 
+def _left_out(words: Column) -> Column:
+    """Hashes of the line without each of its words."""
+    return F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.xxhash64(
+        F.slice(words, F.lit(1), i), F.slice(words, i + 2, F.size(words))))
+
+
 def _halves(words: Column, n: Column) -> Column:
-    """Hashes of the first and last half.  Neighbours of ``4k - 1`` and ``4k`` words meet in the halves for ``4k``."""
+    """Hashes of the first and last half.  Neighbours of ``4k - 1`` and ``4k`` words meet in the halves for ``4k``.
+
+    Lines of fewer than HALVED_WORDS words have the hashes of the whole line and of what is left without each word.
+    """
     def pair(k: Column) -> Column:
         return F.array(F.xxhash64(k, F.lit("first"), F.slice(words, F.lit(1), k * 2)),
                        F.xxhash64(k, F.lit("last"), F.slice(words, n - k * 2 + 2, k * 2 - 1)))
     k = F.floor(n / 4).cast("int")
+    short = F.concat(F.array(F.xxhash64(words)), _left_out(words))
     return (F.when(n < EDIT_WORDS, F.array().cast("array<bigint>"))
+            .when(n < HALVED_WORDS - 1, short).when(n < HALVED_WORDS, F.concat(short, pair(k + 1)))
             .when(n % 4 == 3, F.concat(pair(k), pair(k + 1))).otherwise(pair(k)))
 
 
@@ -49,9 +60,7 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
              .filter(F.array_contains("places", F.col("place"))))
     texts = materialize(texts.select(F.struct("id", "place").alias("first"), _words(F.col("text")).alias("words"))
                         .withColumn("line", F.xxhash64("words")).dropDuplicates(["line"]))
-    left_out = F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.xxhash64(
-        F.slice("words", F.lit(1), i), F.slice("words", i + 2, F.size("words"))))
-    cut = materialize(texts.select("line", "first", F.size("words").alias("n"), F.posexplode(left_out).alias("at", "rest")))
+    cut = materialize(texts.select("line", "first", F.size("words").alias("n"), F.posexplode(_left_out(F.col("words"))).alias("at", "rest")))
     # A changed word: all lines of such a group are one edit apart, so the earliest speaks for them.
     hubs = (cut.groupBy("n", "at", "rest").agg(F.min(F.struct("first", "line")).alias("hub"), F.count("*").alias("k"))
             .filter("k > 1"))
@@ -70,12 +79,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """All columns of ``docs``, with repeated lines taken out of the text, and ``n_dropped``, the number of them.
 
     The earliest line, by document id and place, stays; later ones go if they have the same words or, from
-    EDIT_WORDS words, differ by one word changed, added or missing.  Lines of fewer than LEAST_WORDS words
+    EDIT_WORDS words, differ by one word changed, added or missing.  Lines without words
     stay.  A null text stays null.  Rows that repeat an id count as one document.  A document may end up with an empty text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL AND text IS NOT NULL")
     words = texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "text")).select(
-        F.struct("id", "place").alias("first"), _words(F.col("text")).alias("words")).filter(F.size("words") >= LEAST_WORDS)
+        F.struct("id", "place").alias("first"), _words(F.col("text")).alias("words")).filter(F.size("words") > 0)
     placed = materialize(words.select("first", F.xxhash64("words").alias("line"),
                                       _halves(F.col("words"), F.size("words")).alias("halves")))
     lines = materialize(placed.groupBy("line").agg(F.min("first").alias("first"), F.count("*").alias("n"),
