@@ -31,7 +31,7 @@ PAIR = 1 << 32  # above all symbols, so that left * PAIR + right names a pair
 
 
 class PieceEncoder:
-    """Encodes texts with the merges of one vocabulary.  ``mismatches`` counts chunks that the library encodes otherwise."""
+    """Encodes texts with the merges of one vocabulary.  ``differing`` has the chunks that the library encodes otherwise."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -51,7 +51,7 @@ class PieceEncoder:
         self._pair_table()
         self.known: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
-        self.mismatches = 0
+        self.differing: set[str] = set()
 
     def _ids(self, symbols: list[str]) -> list[int]:
         pieces, ids = self.pieces, []
@@ -156,10 +156,17 @@ class PieceEncoder:
         truths = self.library.encode(["\n" + c.replace(SPACE, " ") for c in fresh])
         for c, ids, truth in zip(fresh, self.merge(fresh), truths):
             if ids != truth[head:]:
-                self.mismatches += 1
+                self.differing.add(c)
                 ids = truth[head:]
             self.known[c] = tuple(ids)
 
+    def _split(self, text: str) -> list[str]:
+        return self.chunks(SPACE + text.replace(" ", SPACE)) if text else []
+
+    def mismatches(self, text: str) -> int:
+        """Chunks of an encoded text whose own ids gave way to the library's."""
+        return sum(c in self.differing for c in self._split(text)) if self.differing else 0
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text, as the library's ``encode`` gives them."""
         # Millions of new tuples would set off the garbage collector again and again, and none is part of a cycle.
@@ -172,7 +179,7 @@ class PieceEncoder:
                 gc.enable()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        split = [self.chunks(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [self._split(t) for t in texts]
         if len(self.known) > KNOWN_CHUNKS:
             self.older, self.known = self.known, {}
         self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
@@ -209,32 +216,33 @@ def in_parts(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def _encoded(tool: PieceEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[list[int]], list[str]]]:
-    """Document ids, piece ids and decoded texts, a part of a batch at a time."""
+def _encoded(tool: PieceEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[list[int]], list[str], pa.Array]]:
+    """Document ids, piece ids, decoded texts and numbers of mismatched chunks, a part of a batch at a time."""
     for batch in batches:
         texts = [t or "" for t in batch.column(1).to_pylist()]
         for a, z in in_parts(texts):
             ids = tool.encode(texts[a:z])
-            yield batch.column(0).slice(a, z - a), ids, tool.library.decode(ids)
+            yield batch.column(0).slice(a, z - a), ids, tool.library.decode(ids), pa.array(map(tool.mismatches, texts[a:z]), pa.int64())
 
 
 def _encode(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, ids, decoded in _encoded(encoder(name), batches):
-            yield pa.RecordBatch.from_arrays([docs, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
-                                             names=["id", "ids", "decoded"])
+        for docs, ids, decoded, differ in _encoded(encoder(name), batches):
+            yield pa.RecordBatch.from_arrays([docs, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string()), differ],
+                                             names=["id", "ids", "decoded", "n_mismatched"])
     return run
 
 
 def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(<id_col>, ids, decoded)``: piece ids of each text, and the text that they decode to.
+    """``(<id_col>, ids, decoded, n_mismatched)``: piece ids of each text, and the text that they decode to.
 
+    The ids are the library's.  ``n_mismatched`` counts the chunks for which the merges here gave others; it should be 0.
     ``model`` is the path of a merge-type SentencePiece model whose normalizer leaves texts as they are.
     A null or empty text has no ids and decodes to an empty text.  Repeated rows are encoded alike.
     """
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(_encode(send_model(docs, model)), f"id {kind}, ids array<int>, decoded string")
+            .mapInArrow(_encode(send_model(docs, model)), f"id {kind}, ids array<int>, decoded string, n_mismatched long")
             .withColumnRenamed("id", id_col))
 
 
@@ -242,22 +250,22 @@ def _digest(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = encoder(name)
         names, sha = tool.names, lambda t: hashlib.sha256(t.encode()).hexdigest()
-        for docs, ids, decoded in _encoded(tool, batches):
+        for docs, ids, decoded, differ in _encoded(tool, batches):
             yield pa.RecordBatch.from_arrays(
                 [docs, pa.array([len(i) for i in ids], pa.int64()),
                  pa.array([sha(",".join([names[k] for k in i])) for i in ids], pa.string()),
-                 pa.array([sha(t) for t in decoded], pa.string())],
-                names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                 pa.array([sha(t) for t in decoded], pa.string()), differ],
+                names=["id", "n_tokens", "ids_sha256", "decoded_sha256", "n_mismatched"])
     return run
 
 
 def encoding_digests(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(<id_col>, n_tokens, ids_sha256, decoded_sha256)`` of what ``encode_documents`` returns.
+    """``(<id_col>, n_tokens, ids_sha256, decoded_sha256, n_mismatched)`` of what ``encode_documents`` returns.
 
     The digests are taken in the tasks that encode, so that the ids needn't leave them.
     """
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(_digest(send_model(docs, model)),
-                        f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                        f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, n_mismatched long")
             .withColumnRenamed("id", id_col))
