@@ -1,14 +1,12 @@
-"""Jobs over object bytes and copy side effects."""
+"""Jobs over object bytes: checksums, file types, headers and copies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from archspark.jobs.base import table
+from archspark.jobs.base import out_dir, table
 from archspark.operators import content
-from archspark.operators import transfer as tr
-from archspark.sinks import writers
+from archspark.sinks import mirror, writers
 
 
 def checksum_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +43,14 @@ def harvest_fits_headers(spark: SparkSession, root: str) -> DataFrame:
     return content.harvest_fits_headers(table(spark, root, "objects"))
 
 
-def copy_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Dry run of re-queuing every source whose latest copy failed; one result row per file."""
-    plan = tr.retry_failed_copies(table(spark, root, "copy_results")).select("source", "destination")
-    return writers.copy_objects(plan, dry_run=True)
+def mirror_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Copies every object to a folder of this run, with its modified time, and verifies each copy."""
+    return mirror.mirror_bucket(table(spark, root, "objects"), out_dir(spark, "mirror"))
+
+
+def copy_in_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Copies every object in parts of 1,000 bytes to a folder of this run; objects that can't be read are listed beside it."""
+    target = out_dir(spark, "parts")
+    copied, _, failed = mirror.copy_in_parts(table(spark, root, "objects"), f"{target}/objects", 1000)
+    writers.write_snapshot(failed, f"{target}/failed")
+    return copied

@@ -174,8 +174,12 @@ def transfer_pending(ledger: DataFrame, copy_results: DataFrame, out_root: str,
             planned.select("source", F.col("dest").alias("destination"))) \
             .withColumn("attempt_id", F.xxhash64("source", "finished_at"))
     writers.write_snapshot(copy_results, _out(out_root, "results"))
-    copied = tr.copied_paths(copy_results, src).join(plan.select("fullname"), "fullname", "left_semi")
-    nxt = led.apply_results(ledger, copied=copied)
+    # A path may be pending with several sizes, of which only some are planned: the others stay pending.
+    planned_rows = plan.select("fullname", "filesize").distinct().withColumn("_planned", F.lit(True))
+    copied = tr.copied_paths(copy_results, src).join(planned_rows, "fullname", "left_semi")
+    marked = ledger.withColumn("_before", F.col("status")).join(planned_rows, ["fullname", "filesize"], "left")
+    nxt = led.apply_results(marked, copied=copied).withColumn(
+        "status", F.when((F.col("_before") == 1) & F.col("_planned").isNull(), 1).otherwise(F.col("status")))
     nxt = nxt.select("fullname", "filesize", "filename", "dataid", "base", "year", "start",
                      F.col("status").cast("int")).dropDuplicates(["fullname", "filesize", "status"])
     saved = writers.write_snapshot(nxt, _out(out_root, "ledger")).first()["version"]
@@ -204,11 +208,11 @@ def purge_plan(ledger: DataFrame, inventory: DataFrame, report: str = "dst-2026-
 
 
 def purge_deleted(ledger: DataFrame, inventory: DataFrame, out_root: str, bucket_uri: str,
-                  dry_run: bool = True, remove=writers.remove_object) -> tuple[DataFrame, DataFrame]:
+                  dry_run: bool = True, remove=None) -> tuple[DataFrame, DataFrame]:
     """Write the delete plan, delete (dry run by default) and mark confirmed deletes -2.
 
     Every stored version has a result of its own, saved as ``delete_results``.
-    A file is deleted only when all of its versions are.
+    A file is deleted only when all of its versions are.  ``remove(path, version_id)`` deletes one of them.
     """
     plan = purge_plan(ledger, inventory)
     saved = writers.write_snapshot(plan, _out(out_root, "delete_plan")).first()["version"]

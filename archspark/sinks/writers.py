@@ -286,27 +286,14 @@ DELETE_SCHEMA = T.StructType([
 ])
 
 
-def remove_object(uri: str, version_id: str | None) -> None:
-    """Delete one object, or one stored version of it for good (object stores only)."""
-    if version_id is None:
-        fs, path = filesystem(uri)
-        fs.delete_file(path)
-        return
-    if not uri.startswith("s3://"):
-        raise ValueError(f"no stored versions at {uri}")
-    import boto3
-    bucket, key = uri[len("s3://"):].split("/", 1)
-    boto3.client("s3").delete_object(Bucket=bucket, Key=key, VersionId=version_id)
-
-
-def _delete_task(dry_run: bool, remove: Callable[[str, str | None], None]):
+def _delete_task(remove: Callable[[str, str | None], None] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {k: [] for k in DELETE_SCHEMA.names}
             for uri, version in zip(batch.column("path").to_pylist(), batch.column("version_id").to_pylist()):
                 skipped = uri is None or uri.endswith("/")
                 deleted, err = False, None
-                if not skipped and not dry_run:
+                if not skipped and remove is not None:
                     try:
                         remove(uri, version)
                         deleted = True
@@ -324,13 +311,16 @@ def _delete_task(dry_run: bool, remove: Callable[[str, str | None], None]):
 
 
 def delete_objects(plan: DataFrame, dry_run: bool = True, concurrency: int | None = None,
-                   remove: Callable[[str, str | None], None] = remove_object) -> DataFrame:
+                   remove: Callable[[str, str | None], None] | None = None) -> DataFrame:
     """Delete each ``path`` (directory markers ending '/' are skipped); one result row each.
 
     A plan with ``version_id`` deletes exactly those stored versions.
-    ``remove(path, version_id)`` does the deletion of one object.
+    ``remove(path, version_id)`` deletes one object, or one stored version of it, in
+    the caller's store, and raises if it can't; it runs inside tasks.
     """
+    if remove is None and not dry_run:
+        raise ValueError("deleting needs a function that removes one object")
     n = concurrency or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     version = F.col("version_id") if "version_id" in plan.columns else F.lit(None).cast("string").alias("version_id")
     work = plan.select("path", version).repartition(n)
-    return materialize(work.mapInArrow(_delete_task(dry_run, remove), DELETE_SCHEMA))
+    return materialize(work.mapInArrow(_delete_task(None if dry_run else remove), DELETE_SCHEMA))

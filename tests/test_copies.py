@@ -44,3 +44,14 @@ def test_station_files_of_one_name_are_all_kept(spark):
     names = ["station/a/20200101.txt", "station/b/20200101.txt"]
     tree = spark.createDataFrame([(n, "20200101.txt", 1) for n in names], "fullname string, filename string, filesize long")
     assert pipelines.station_index(tree).count() == 2
+
+
+def test_only_the_planned_size_of_a_path_is_held(spark, tmp_path):
+    gb = 1_000_000_000
+    ledger = spark.createDataFrame(
+        [("pub/data/m/a", size, "a", "D", "pub/data/m", 2020, datetime(2020, 1, 1), status) for size, status in ((3 * gb, 1), (4 * gb, 1), (5, -1))],
+        "fullname string, filesize long, filename string, dataid string, base string, year int, start timestamp_ntz, status int")
+    results = spark.createDataFrame([(1, f"{pipelines.ARCHIVE_URL}pub/data/m/a", "s3://arx-open/m/a", True, 3 * gb, 1.0, None, datetime(2020, 1, 2))],
+                                    "attempt_id long, source string, destination string, ok boolean, nbytes long, seconds double, error string, finished_at timestamp_ntz")
+    after, _ = pipelines.transfer_pending(ledger, results, str(tmp_path), cap_gb=2)
+    assert rows(after, "filesize", "status") == [(3 * gb, 0), (4 * gb, 1), (5, -2)]
