@@ -16,21 +16,29 @@ from archspark.llm.line_dedup import drop_repeated_lines
 from archspark.llm.mixing import mix_sources
 from archspark.llm.pieces import encode_documents
 from archspark.llm.shingle_join import similar_documents
-from archspark.llm.toxicity import toxicity_scores
+from archspark.llm.toxicity import train
 from archspark.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't scored as toxic."""
-    toxic = toxicity_scores(docs, table(spark, sf_dir, "labels")).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """Documents that aren't scored as toxic.  Each is judged by itself, also where rows repeat an id or have none."""
+    return docs.filter(train(docs, table(spark, sf_dir, "labels")).score(F.col("text")) < 0.5)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or the first longer form of it that no column has."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines.  Those of which no word is left go; those that had none stay."""
-    rows = drop_repeated_lines(docs).filter(F.expr(f"n_dropped = 0 OR text RLIKE '{WORD}'".replace("\\", "\\\\")))
+    dropped = free_name(docs, "n_dropped")
+    rows = drop_repeated_lines(docs, count_col=dropped).filter((F.col(dropped) == 0) | F.col("text").rlike(WORD))
     return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -41,11 +49,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: not at all, once or twice.  Those without words stay once."""
-    times = (mix_sources(docs, jobs.SOURCE_WEIGHTS).select("doc_id", F.when(F.col("size") > 0, F.col("taken") / F.col("size"))
-                                                           .otherwise(1).cast("int").alias("times")).dropDuplicates(["doc_id"]))
-    rows = docs.join(times, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(0), F.col("times"))))
-    return rows.filter("time > 0").select(docs.columns)
+    """Documents as often as the mix takes them: not at all, once or twice.  Those without words, and rows without an id, stay once."""
+    times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(1).cast("int")
+    mixed = (mix_sources(docs.filter("doc_id IS NOT NULL"), jobs.SOURCE_WEIGHTS).select(F.col("doc_id").alias("_of"), times.alias("_times"))
+             .dropDuplicates(["_of"]))
+    # The columns go along as one, so that none can have the name of another.
+    rows = docs.select(F.struct(*docs.columns).alias("_row")).join(mixed, F.col("_row.doc_id") == F.col("_of"), "left")
+    return rows.select(F.explode(F.array_repeat("_row", F.coalesce("_times", F.lit(1)))).alias("_row")).select("_row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
