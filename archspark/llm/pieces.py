@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how pieces write a space
-KNOWN_CHUNKS = 400_000  # encoded chunks that a worker keeps; older ones are encoded again
+KNOWN_CHUNKS = 150_000  # encoded chunks that a worker keeps; older ones are encoded again
 PENDING_CHARS = 1 << 20
 LONG_CHUNK = 80  # characters above which a chunk has a heap of its own
 NEVER = float("inf")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from archspark.llm.pieces import SPACE, PieceEncoder, encoder, in_parts, send_model
 from archspark.session import materialize
 
-KNOWN_WINDOWS = 300_000  # aligned windows that a worker keeps; older ones are aligned again
+KNOWN_WINDOWS = 100_000  # aligned windows that a worker keeps; older ones are aligned again
 SLICE_PAIRS = 4_000_000  # pairs of tokens whose counts are sent to all tasks at a time; about 70 MB
 END = (1 << 32) - 1  # above all token ids; parts the sides of a window
 PAIR = 1 << 32  # above all token ids, so that a * PAIR + b names a pair
