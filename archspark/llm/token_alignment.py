@@ -21,10 +21,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from archspark.llm.pieces import SPACE, PieceEncoder, encoder, in_parts, send_model
+from archspark.llm.pieces import SPACE, in_parts, send_model
 from archspark.session import materialize
 
-KNOWN_WINDOWS = 100_000  # aligned windows that a worker keeps; older ones are aligned again
+KNOWN_WINDOWS = 250_000  # aligned windows that a worker keeps; older ones are aligned again
 SLICE_PAIRS = 4_000_000  # pairs of tokens whose counts are sent to all tasks at a time; about 70 MB
 END = (1 << 32) - 1  # above all token ids; parts the sides of a window
 PAIR = 1 << 32  # above all token ids, so that a * PAIR + b names a pair
@@ -48,14 +48,15 @@ def byte_tokens(vocabulary: dict) -> dict[bytes, int]:
 class Aligner:
     """Encodes texts with a byte-level vocabulary (A) and a SentencePiece model (B) and aligns the tokens."""
 
-    def __init__(self, vocabulary: dict, pieces: PieceEncoder):
+    def __init__(self, vocabulary: dict, model: bytes):
+        import sentencepiece
         import tiktoken
         ranks = byte_tokens(vocabulary)
         self.bytes_a = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.bytes_a[i] = token
         self.encode_a = tiktoken.Encoding("a", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
-        self.pieces, library = pieces, pieces.library
+        self.pieces = library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes_b = [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in ((i, library.id_to_piece(i)) for i in range(library.get_piece_size()))]
         self.sizes_a, self.sizes_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
@@ -98,7 +99,7 @@ class Aligner:
         collecting = gc.isenabled()
         gc.disable()
         try:
-            return [self._align(t, b) for t, b in zip(texts, self.pieces.encode(texts))]
+            return [self._align(t, b) for t, b in zip(texts, self.pieces.encode(texts, num_threads=1))]
         finally:
             if collecting:
                 gc.enable()
@@ -123,10 +124,9 @@ class Aligner:
         if len(self.known) > KNOWN_WINDOWS:
             self.older, self.known = self.known, {}
         found = list(map(self.known.get, keys))
-        if None in found:
-            for k, key in enumerate(keys):
-                if found[k] is None:
-                    found[k] = self.known[key] = self.known.get(key) or self.older.get(key) or self._window(array("I", key).tolist())
+        for k in [k for k, window in enumerate(found) if window is None]:
+            key = keys[k]
+            found[k] = self.known[key] = self.known.get(key) or self.older.get(key) or self._window(array("I", key).tolist())
         groups, pairs = zip(*found)
         groups = ";".join(groups)
         return len(a), len(b), groups.count("|"), groups, np.frombuffer(b"".join(pairs), dtype=np.int64)
@@ -138,8 +138,8 @@ _aligners: dict[tuple[str, str], Aligner] = {}
 def _aligner(name_a: str, name_b: str) -> Aligner:
     """The worker's aligner for two files that the session has sent to all workers."""
     if (name_a, name_b) not in _aligners:
-        with open(SparkFiles.get(name_a), encoding="utf-8") as f:
-            _aligners[name_a, name_b] = Aligner(json.load(f), encoder(name_b))
+        with open(SparkFiles.get(name_a), encoding="utf-8") as f, open(SparkFiles.get(name_b), "rb") as g:
+            _aligners[name_a, name_b] = Aligner(json.load(f), g.read())
     return _aligners[name_a, name_b]
 
 
