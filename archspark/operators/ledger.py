@@ -85,16 +85,6 @@ def holdings_diff(upstream: DataFrame, held: DataFrame, key: str = "filename") -
     return j.select(key, side.alias("side"))
 
 
-def latest_attempts(copy_results: DataFrame) -> DataFrame:
-    """Per source, its latest attempt (greatest finished_at, then attempt_id) and attempt count."""
-    order = [F.col("finished_at"), F.col("attempt_id")]
-    cols = ["attempt_id", "destination", "ok", "nbytes", "seconds", "error", "finished_at"]
-    picked = copy_results.groupBy("source").agg(
-        F.max_by(F.struct(*cols), F.struct(*order)).alias("_v"),
-        F.count(F.lit(1)).alias("attempts"))
-    return picked.select("source", *[F.col("_v." + c).alias(c) for c in cols], "attempts")
-
-
 def apply_results(ledger: DataFrame, copied: DataFrame | None = None, deleted: DataFrame | None = None,
                   bulk: bool = False) -> DataFrame:
     """Confirmed copies: 1 -> 0 and -1 -> -2 on that path.  Confirmed deletes: -1 -> -2.
