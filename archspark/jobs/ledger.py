@@ -9,6 +9,7 @@ from archspark.jobs.base import NEWEST_LISTING_SQL, newest_listing, out_dir, tab
 from archspark.operators import ledger as led
 from archspark.operators import transfer as tr
 from archspark.plans import pipelines as pipe
+from archspark.plans.coverage import update_coverage
 from archspark.sinks.writers import read_snapshot, write_snapshot
 from archspark.sources.listing import read_listing
 from archspark.sources.rules import read_naming_rules
@@ -242,3 +243,32 @@ SELECT a.mission, a.dataid AS dataset_a, b.dataid AS dataset_b, count(*) AS days
        max(a.day) AS last_day
 FROM d a JOIN d b ON a.mission = b.mission AND a.day = b.day AND a.dataid < b.dataid GROUP BY ALL
 """
+
+
+def coverage_updates(spark: SparkSession, root: str) -> DataFrame:
+    """What every ledger version changed in the coverage of datasets and years.
+
+    The versions before the newest are worked off together; the newest one then continues from the stored coverage.
+    """
+    log, store = table(spark, root, "ledger_log"), out_dir(spark, "coverage")
+    newest = log.agg(F.max("version")).first()[0]
+    return update_coverage(log.filter(F.col("version") < newest), store).unionByName(update_coverage(log, store))
+
+
+COVERAGE_UPDATES_SQL = """
+WITH versions AS (SELECT DISTINCT version AS v FROM ledger_log),
+state AS (
+  SELECT v, l.*, row_number() OVER (PARTITION BY v, row_id ORDER BY version DESC, change_id DESC) AS k
+  FROM versions JOIN ledger_log l ON version <= v),
+held AS (
+  SELECT v, dataid, year, count(*) AS files, CAST(sum(filesize) AS BIGINT) AS bytes, min(start) AS start, max(start) AS stop
+  FROM state WHERE k = 1 AND NOT removed AND status = 0 AND start IS NOT NULL AND year > 0 GROUP BY ALL),
+filled AS (
+  SELECT v AS version, dataid, year, coalesce(files, 0) AS files, CASE WHEN files IS NULL THEN 0 ELSE bytes END AS bytes, start, stop
+  FROM versions CROSS JOIN (SELECT DISTINCT dataid, year FROM held) LEFT JOIN held USING (v, dataid, year)),
+compared AS (
+  SELECT *, lag(files, 1, 0) OVER w AS files_, lag(bytes, 1, 0) OVER w AS bytes_, lag(start) OVER w AS start_, lag(stop) OVER w AS stop_
+  FROM filled WINDOW w AS (PARTITION BY dataid, year ORDER BY version))
+SELECT version, dataid, year, files, bytes, start, stop FROM compared
+WHERE files <> files_ OR bytes IS DISTINCT FROM bytes_ OR start IS DISTINCT FROM start_ OR stop IS DISTINCT FROM stop_
+"""

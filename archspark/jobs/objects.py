@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from archspark.jobs.base import out_dir, table
 from archspark.operators import content
+from archspark.plans import images
 from archspark.sinks import mirror, writers
+from archspark.sources.catalog import read_catalog
 
 
 def checksum_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +45,12 @@ def harvest_fits_headers(spark: SparkSession, root: str) -> DataFrame:
     return content.harvest_fits_headers(table(spark, root, "objects"))
 
 
+def register_images(spark: SparkSession, root: str) -> DataFrame:
+    """Registers the image files whose headers give telescope and time, with indexes, catalog entries and rejects."""
+    return images.register_images(table(spark, root, "image_files"), read_catalog(table(spark, root, "catalog_entries")),
+                                  out_dir(spark, "register_images"))
+
+
 def mirror_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Copies every object to a folder of this run, with its modified time, and verifies each copy."""
     return mirror.mirror_bucket(table(spark, root, "objects"), out_dir(spark, "mirror"))

@@ -2,12 +2,14 @@
 
 Checksums and signatures are built-in binary expressions (``sha1``,
 ``substring``, ``hex``).  FITS headers need a small card parser, which runs
-inside tasks over Arrow batches; it reads only header blocks and skips data
-blocks by their declared length.
+inside tasks; it reads only header blocks and skips data blocks by their
+declared length, in stored files as well as in bytes at hand.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from archspark.sinks.files import filesystem
+
 
 def checksum_objects(objects: DataFrame) -> DataFrame:
     """Base64 of each object's raw SHA-1 digest; unreadable (NULL) content gives an error row."""
@@ -55,9 +59,11 @@ HMI_KEYWORDS = ("CADENCE",)
 
 BLOCK = 2880
 CARD = 80
+PIECE = BLOCK * 1024  # bytes read at once for a checksum
 
 FITS_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
+    T.StructField("filesize", T.LongType()),
     T.StructField("telescope", T.StringType()),
     T.StructField("keywords", T.MapType(T.StringType(), T.StringType())),
     T.StructField("checksum", T.StringType()),
@@ -67,123 +73,124 @@ FITS_SCHEMA = T.StructType([
 
 def _card_value(card: str) -> str:
     """Value text of a ``KEY = value / comment`` card, quotes removed."""
-    body = card[10:] if card[8:10] == "= " else card[8:]
-    body = body.strip()
+    body = card[10:].strip()
     if body.startswith("'"):
-        end = 1
-        out = []
-        while end < len(body):
-            ch = body[end]
-            if ch == "'":
-                if body[end + 1:end + 2] == "'":
-                    out.append("'")
-                    end += 2
-                    continue
-                break
-            out.append(ch)
-            end += 1
-        return "".join(out).rstrip()
+        quoted = re.match(r"'((?:[^']|'')*)", body).group(1)
+        return quoted.replace("''", "'").rstrip()
     return body.split("/", 1)[0].strip()
 
 
-def _read_header(buf: bytes, offset: int):
-    """Cards of the header starting at ``offset`` and the offset after it, or None if cut short."""
-    cards = []
-    pos = offset
-    while True:
-        if pos + BLOCK > len(buf):
-            return None, None
-        block = buf[pos:pos + BLOCK]
-        pos += BLOCK
-        for i in range(0, BLOCK, CARD):
+def _read_header(file) -> dict | None:
+    """Keywords and values of the header at the file's position, which moves behind it; None without its END card.
+
+    The first value of a repeated keyword counts.  Headers are plain text, so the search for END stops at control bytes.
+    """
+    values = {}
+    while block := file.read(BLOCK):
+        if min(block) < 32:
+            return None
+        for i in range(0, len(block) - CARD + 1, CARD):
             card = block[i:i + CARD].decode("latin-1")
             key = card[:8].strip()
-            cards.append((key, card))
             if key == "END":
-                return cards, pos
-
-
-def _data_length(header: dict) -> int:
-    naxis = int(header.get("NAXIS", "0") or 0)
-    if naxis == 0:
-        return 0
-    size = abs(int(header.get("BITPIX", "8"))) // 8
-    count = 1
-    for i in range(1, naxis + 1):
-        count *= int(header.get(f"NAXIS{i}", "0") or 0)
-    total = size * int(header.get("GCOUNT", "1") or 1) * (int(header.get("PCOUNT", "0") or 0) + count)
-    return ((total + BLOCK - 1) // BLOCK) * BLOCK
+                return values
+            if key and card[8:10] == "= ":
+                values.setdefault(key, _card_value(card))
+    return None
 
 
-def _ones_complement_sum(data: bytes) -> int:
-    """FITS checksum arithmetic: 32-bit big-endian words added with end-around carry."""
-    words = np.frombuffer(data, dtype=">u4").astype(np.uint64)
-    total = int(words.sum())
-    while total >> 32:
-        total = (total & 0xFFFFFFFF) + (total >> 32)
-    return total
+def _whole_blocks(length: int) -> int:
+    return (length + BLOCK - 1) // BLOCK * BLOCK
 
 
-def _harvest_one(buf: bytes):
-    first, pos = _read_header(buf, 0)
+def _data_length(header: dict) -> int:
+    """Bytes of the data after a header, up to the end of their last block."""
+    axes = [int(header.get(f"NAXIS{i}", "0") or 0) for i in range(1, int(header.get("NAXIS", "0") or 0) + 1)]
+    if not axes:
+        return 0
+    if axes[0] == 0 and header.get("GROUPS") == "T":
+        axes = axes[1:]
+    values = int(header.get("GCOUNT", "1") or 1) * (int(header.get("PCOUNT", "0") or 0) + math.prod(axes))
+    return _whole_blocks(abs(int(header.get("BITPIX", "8"))) // 8 * values)
+
+
+def _verdict(file, start: int, stop: int) -> str:
+    """Whether the 32-bit words between two places add up to minus zero in ones' complement, read piece by piece."""
+    file.seek(start)
+    total = 0
+    while start < stop:
+        data = file.read(min(stop - start, PIECE))
+        if len(data) < min(stop - start, PIECE):
+            return "truncated"
+        total += int(np.frombuffer(data, dtype=">u4").sum(dtype=np.uint64))
+        start += len(data)
+    return "ok" if total and total % 0xFFFFFFFF == 0 else "bad"
+
+
+def _harvest_one(file, size: int, verify: bool):
+    """Telescope, keywords, checksum verdict and error of one open file.  Data are skipped, unless a checksum covers them."""
+    first = _read_header(file)
     if first is None:
         return None, None, None, "truncated"
-    head = {k: _card_value(c) for k, c in first if k and k != "END"}
-    pos += _data_length(head)
-    second, end = _read_header(buf, pos)
-    if second is None:
+    start = _whole_blocks(file.tell()) + _data_length(first)
+    file.seek(min(start, size))
+    values = _read_header(file)
+    if values is None:
         return None, None, None, "no second header unit"
-    values = {k: _card_value(c) for k, c in second if k and k not in ("END", "COMMENT", "HISTORY")}
     scope = values.get("TELESCOP")
-    wanted = list(COMMON_KEYWORDS)
-    if scope == "SDO/AIA":
-        wanted += AIA_KEYWORDS
-    elif scope == "SDO/HMI":
-        wanted += HMI_KEYWORDS
-    picked = {k: values[k] for k in wanted if k in values}
+    wanted = COMMON_KEYWORDS + {"SDO/AIA": AIA_KEYWORDS, "SDO/HMI": HMI_KEYWORDS}.get(scope, ())
     verdict = "absent"
     if "CHECKSUM" in values:
-        data_end = end + _data_length(values)
-        if data_end > len(buf):
-            verdict = "truncated"
-        else:
-            ok = _ones_complement_sum(buf[pos:data_end]) == 0xFFFFFFFF
-            verdict = "ok" if ok else "bad"
-    return scope, picked, verdict, None
-
-
-def _harvest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out = {"path": [], "telescope": [], "keywords": [], "checksum": [], "error": []}
-        for path, content in zip(paths, contents):
-            if content is None:
-                scope, picked, verdict, err = None, None, None, "unreadable"
-            else:
+        stop = _whole_blocks(file.tell()) + _data_length(values)
+        verdict = "unread" if not verify else "truncated" if stop > size else _verdict(file, start, stop)
+    return scope, {k: values[k] for k in wanted if k in values}, verdict, None
+
+
+def _harvest(open_file, source: str, verify: bool):
+    """Task that reads headers; ``open_file`` opens a value of the column ``source``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path, value in zip(batch.column("path").to_pylist(), batch.column(source)):
+                size = None
                 try:
-                    scope, picked, verdict, err = _harvest_one(bytes(content))
-                except (ValueError, UnicodeDecodeError) as exc:
+                    with open_file(value) as file:
+                        size = file.size()
+                        scope, picked, verdict, err = _harvest_one(file, size, verify)
+                except ValueError as exc:
                     scope, picked, verdict, err = None, None, None, f"unparsable: {exc}"
-            out["path"].append(path)
-            out["telescope"].append(scope)
-            out["keywords"].append(list(picked.items()) if picked is not None else None)
-            out["checksum"].append(verdict)
-            out["error"].append(err)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("path", pa.string()), ("telescope", pa.string()),
-            ("keywords", pa.map_(pa.string(), pa.string())),
-            ("checksum", pa.string()), ("error", pa.string())]))
-
-
-def harvest_fits_headers(objects: DataFrame) -> DataFrame:
+                except OSError as exc:
+                    scope, picked, verdict, err = None, None, None, f"unreadable: {exc}"
+                found.append({"path": path, "filesize": size, "telescope": scope, "keywords": None if picked is None else list(picked.items()),
+                              "checksum": verdict, "error": err})
+            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([
+                ("path", pa.string()), ("filesize", pa.int64()), ("telescope", pa.string()),
+                ("keywords", pa.map_(pa.string(), pa.string())), ("checksum", pa.string()), ("error", pa.string())]))
+    return run
+
+
+def _open_stored(path: pa.Scalar):
+    fs, name = filesystem(path.as_py())
+    return fs.open_input_file(name)
+
+
+def harvest_fits_headers(objects: DataFrame, verify: bool = True) -> DataFrame:
     """Keywords of each FITS object's second header unit with a checksum verdict.
 
     Objects are recognised by their signature, not by name.  The verdict is
     'ok' or 'bad' from the unit's ones-complement checksum, 'absent' without
-    a CHECKSUM card, and 'truncated' when the unit is cut short.  Unreadable
-    or malformed objects give a row with ``error`` set.
+    a CHECKSUM card, 'truncated' when the unit is cut short, and 'unread' when ``verify`` is false.
+    Malformed objects give a row with ``error`` set.
     """
     is_fits = F.hex(F.substring(F.col("content"), 1, 9)).startswith("53494D504C4520203D")
     rows = objects.filter(is_fits).select("path", "content")
-    return rows.mapInArrow(_harvest, FITS_SCHEMA)
+    return rows.mapInArrow(_harvest(lambda content: pa.BufferReader(content.as_buffer()), "content", verify), FITS_SCHEMA)
+
+
+def read_fits_headers(files: DataFrame, verify: bool = False) -> DataFrame:
+    """The same for stored files, given by ``path``: each is opened where it lies and read by ranges.
+
+    Without ``verify``, only header blocks are read, however large the images are.
+    """
+    return files.select("path").mapInArrow(_harvest(_open_stored, "path", verify), FITS_SCHEMA)

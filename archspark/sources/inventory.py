@@ -26,26 +26,28 @@ def read_inventory(inventory: DataFrame, report: str) -> DataFrame:
     return inventory.filter(F.col("report") == report).select(*INVENTORY_COLUMNS)
 
 
-def read_inventory_manifest(spark: SparkSession, manifest_path: str, data_root: str) -> DataFrame:
-    """Read every CSV shard named by an inventory manifest.
+def read_inventory_manifest(spark: SparkSession, manifest_path: str, data_root: str | None = None, scheme: str = "s3a://") -> DataFrame:
+    """All rows of the CSV shards that an inventory manifest names, with the ``shard`` of each.
 
-    The manifest is one small JSON document; its ``fileSchema`` names the
-    columns (default Bucket, Key, Size) and surplus columns are named a, b, ...
-    Shards are read together by one distributed CSV scan.
+    Shards lie under ``data_root``, by default the manifest's ``destinationBucket``.  ``fileSchema`` names the columns
+    (default Bucket, Key, Size); surplus ones are named a, b, ...  One scan reads all shards, each compressed
+    one as a partition of its own, and parses only the columns that a query selects.
     """
-    text = "\n".join(r.value for r in spark.read.text(manifest_path).collect())
-    manifest = json.loads(text)
+    manifest = json.loads("\n".join(r.value for r in spark.read.text(manifest_path).collect()))
+    if data_root is None:
+        data_root = scheme + manifest["destinationBucket"].removeprefix("arn:aws:s3:::")
     names = [n.strip() for n in manifest.get("fileSchema", "Bucket, Key, Size").split(",")]
-    keys = [f["key"] for f in manifest.get("files", [])]
-    first = spark.read.csv(f"{data_root.rstrip('/')}/{keys[0]}", header=False) if keys else None
-    width = len(first.columns) if first is not None else len(names)
     cols = [MANIFEST_NAMES.get(n, n.lower()) for n in names]
-    cols += [chr(ord("a") + i) for i in range(width - len(cols))]
+    paths = [f"{data_root.rstrip('/')}/{f['key']}" for f in manifest.get("files", [])]
+    if paths:
+        width = len(spark.read.csv(paths[0], header=False).columns)
+        cols += [chr(ord("a") + i) for i in range(width - len(cols))]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-    paths = [f"{data_root.rstrip('/')}/{k}" for k in keys]
-    df = spark.read.schema(schema).csv(paths, header=False)
-    df = df.withColumn("size", try_cast("size", "bigint")) if "size" in cols else df
-    return df.withColumn("shard", F.col("_metadata.file_name"))
+    if not paths:
+        rows = spark.createDataFrame([], schema).withColumn("shard", F.lit(None).cast("string"))
+    else:
+        rows = spark.read.schema(schema).csv(paths, header=False, escape='"').withColumn("shard", F.col("_metadata.file_name"))
+    return rows.withColumn("size", try_cast("size", "bigint")) if "size" in cols else rows
 
 
 def reshape_manifest(rows: DataFrame, order: list[int], pattern: str, replacement: str) -> DataFrame:

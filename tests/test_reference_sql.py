@@ -11,6 +11,7 @@ from archspark.jobs import indexes, ledger, stations
 CASES = [
     (indexes.find_files, indexes.FIND_FILES_SQL),
     (ledger.ledger_history, ledger.LEDGER_HISTORY_SQL),
+    (ledger.coverage_updates, ledger.COVERAGE_UPDATES_SQL),
     (ledger.checksum_mismatch, ledger.CHECKSUM_MISMATCH_SQL),
     (ledger.joint_coverage, ledger.JOINT_COVERAGE_SQL),
     (stations.electrojet_index, stations.ELECTROJET_INDEX_SQL),
