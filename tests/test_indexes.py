@@ -91,6 +91,15 @@ def test_index_from_inventory(spark):
     assert len(rows(idx.inventory_rejects(objs))) == 2
 
 
+def test_index_from_inventory_without_year_folder(spark):
+    objs = spark.createDataFrame([
+        ("bk", "SAT/s1/mag/l2/x_20211128063000_v1.cdf", 1),
+        ("bk", "x_20211128_v1.cdf", 2)], "bucket string, key string, size bigint")
+    assert rows(idx.index_from_inventory(objs), "dataid", "year", "datakey") == [
+        ("S1_MAG", 2021, "s3://bk/SAT/s1/mag/l2/x_20211128063000_v1.cdf")]
+    assert rows(idx.inventory_rejects(objs)) == [("x_20211128_v1.cdf", "no dataset")]
+
+
 def test_build_and_write_index_round_trip(spark):
     ledger = spark.createDataFrame([
         ("pub/data/sat/mag/2020/sat_mag_20200105_v01.cdf", "sat_mag_20200105_v01.cdf", 5, datetime(2020, 1, 5)),
