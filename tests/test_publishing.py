@@ -101,3 +101,19 @@ def test_large_dataset_year_is_split_over_slices(spark):
         own = [d for d in days if d[0] == dataset]
         for a, b in zip(own, own[1:] + [(None,) * 4]):
             assert got[a[3]] == (b[2] or a[2])
+
+
+def test_inventory_to_index_takes_latest_objects_and_reports_rejects(spark):
+    inventory = spark.createDataFrame([
+        ("r", True, "SAT/s1/mag/l2/b_20211129_v1.cdf", 2),
+        ("r", True, "SAT/s1/mag/l2/a_20211128_v1.cdf", 1),
+        ("r", True, "SAT/s1/mag/l2/a_20211128_v1.cdf", 1),
+        ("r", False, "SAT/s1/mag/l2/a_20211127_v0.cdf", 1),
+        ("r", True, "notes.cdf", 3),
+        ("other", True, "SAT/s1/mag/l2/c_20211130_v1.cdf", 4)],
+        "report string, is_latest boolean, key string, size bigint").selectExpr("*", "'bk' AS bucket")
+    found, rejects = pipelines.inventory_to_index(inventory, "r")
+    assert rows(found, "dataid", "year", "start", "stop", "filesize") == [
+        ("S1_MAG", 2021, datetime(2021, 11, 28), datetime(2021, 11, 29), 1),
+        ("S1_MAG", 2021, datetime(2021, 11, 29), datetime(2021, 11, 29), 2)]
+    assert rows(rejects) == [("notes.cdf", "no time")]
