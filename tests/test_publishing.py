@@ -117,3 +117,22 @@ def test_inventory_to_index_takes_latest_objects_and_reports_rejects(spark):
         ("S1_MAG", 2021, datetime(2021, 11, 28), datetime(2021, 11, 29), 1),
         ("S1_MAG", 2021, datetime(2021, 11, 29), datetime(2021, 11, 29), 2)]
     assert rows(rejects) == [("notes.cdf", "no time")]
+
+
+def stored_once(df):
+    """Whether a listing's times come from stored rows instead of running the patterns of names again."""
+    return "regexp_replace" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def listed_files(spark):
+    rules = spark.createDataFrame([(1, "M_A", "pub/data/m", "m_a_%Y%m%d_v%Q.cdf")], "rule_order long, dataid string, base string, template string")
+    names = ["m_a_20200105_v1.cdf", "m_a_20201305_v1.cdf", "notes.cdf"]
+    listing = spark.createDataFrame([(i, datetime(2020, 2, 1), 1, f"pub/data/m/{n}", n, n) for i, n in enumerate(names)],
+                                    "line_id long, mtime timestamp_ntz, filesize long, fullname string, filename string, line string")
+    return pipelines.incoming_listing(listing, rules, datetime(2020, 1, 1))
+
+
+def test_rejects_of_a_listing_read_stored_times(spark):
+    _, rejects = listed_files(spark)
+    assert stored_once(rejects)
+    assert rows(rejects, "filename", "reason") == [("m_a_20201305_v1.cdf", "no time"), ("notes.cdf", "no dataset")]
