@@ -136,3 +136,9 @@ def test_rejects_of_a_listing_read_stored_times(spark):
     _, rejects = listed_files(spark)
     assert stored_once(rejects)
     assert rows(rejects, "filename", "reason") == [("m_a_20201305_v1.cdf", "no time"), ("notes.cdf", "no dataset")]
+
+
+def test_incoming_files_of_a_listing_read_stored_times(spark):
+    incoming, _ = listed_files(spark)
+    assert stored_once(incoming)
+    assert rows(incoming, "filename", "start", "status") == [("m_a_20200105_v1.cdf", datetime(2020, 1, 5), 3)]
