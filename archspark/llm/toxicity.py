@@ -13,7 +13,6 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,7 @@ from pyspark.sql import functions as F
 
 from archspark.session import materialize
 
-LABELLED = 40_000  # labelled documents that words are learned from, at most
-TOXIC_WORDS = 2_000  # words learned, at most
+TOXIC_WORDS = 2_000  # most telling words that a model keeps
 KNOWN_WORDS = 50_000  # most frequent words, by which spaced letters are told apart into words
 UNREAD = 6.0  # cost of a character that belongs to no word
 KNOWN_READINGS = 20_000  # disguised words whose reading a task keeps
@@ -180,9 +178,9 @@ def _hits(words: set[str], known: dict[str, int], triples: np.ndarray, text: Col
 def toxic_words(docs: DataFrame, known: DataFrame) -> tuple[set[str], dict[str, int]]:
     """Words that mark labelled documents as toxic, in each of two halves of them, and how many documents have each frequent word.
 
-    A word counts if at least two toxic documents of each half have it, and half of all documents with it are toxic.
+    ``known`` has ``(id, toxic, half)`` of every labelled document, and all of their texts are counted.  A word counts if at least two toxic documents of each half have it, and half of all documents with it are toxic.
     """
-    rows = (docs.join(F.broadcast(known), "id").select("text", "toxic", "half")
+    rows = (docs.join(known, "id").select("text", "toxic", "half")
             .mapInArrow(_word_counts, "word string, toxic int, half int, n long"))
     n = lambda *c: F.coalesce(F.sum(F.when(F.expr(" AND ".join(c)), F.col("n"))), F.lit(0))
     counts = materialize(rows.groupBy("word").agg(n("toxic = 1", "half = 0").alias("a"), n("toxic = 1", "half = 1").alias("b"),
@@ -194,54 +192,44 @@ def toxic_words(docs: DataFrame, known: DataFrame) -> tuple[set[str], dict[str,
     return {r.word for r in words.select("word").collect()}, {r.word: r.n for r in frequent.collect()}
 
 
-@dataclass
-class ToxicityModel:
-    """What labelled documents teach: toxic and frequent words, letter triples of the corpus, and a score per number of toxic words."""
-
-    words: set[str]
-    frequent: dict[str, int]
-    triples: np.ndarray
-    scores: list[float]
-
-    def score(self, text: Column) -> Column:
-        """Column with the score of each text, from 0 to 1.  Rows stay where they are."""
-        return F.element_at(F.array(*[F.lit(s) for s in self.scores]), _hits(self.words, self.frequent, self.triples, text) + 1)
-
-
 def _fold(doc: Column) -> Column:
     return F.pmod(F.crc32(doc.cast("string").cast("binary")), F.lit(5))
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Learns from the labelled documents; see ``toxicity_scores``."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = (labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna()
-             .filter(_fold(F.col("id")) != 0).orderBy(F.xxhash64("id"), "id").limit(LABELLED).dropDuplicates(["id"])
-             .withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2)).cast("int")))
-    known = materialize(known)
-    words, frequent = toxic_words(docs, known)
+def scored(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", kept: list[str] | None = None) -> DataFrame:
+    """``(row, score)`` for every row of ``docs``: its ``kept`` columns (default: all) as one, and its score; see ``toxicity_scores``.
+
+    The toxic words of each text are counted once and stored; the labelled ones among these rows give the scores.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = materialize(labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna()
+                        .filter(_fold(F.col("id")) != 0).groupBy("id").agg(F.max("toxic").alias("toxic"))
+                        .withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2)).cast("int")))
+    words, frequent = toxic_words(texts, known)
     triples = np.zeros(27**3, dtype=np.int64)
-    for r in (docs.select("text").filter("text IS NOT NULL").mapInArrow(_letter_triples, "triple int, n long")
+    for r in (texts.select("text").filter("text IS NOT NULL").mapInArrow(_letter_triples, "triple int, n long")
               .groupBy("triple").agg(F.sum("n").alias("n")).collect()):
         triples[r.triple] = r.n
-    labelled = docs.join(F.broadcast(known), "id").select("toxic", _hits(words, frequent, triples, F.col("text")).alias("hits"))
-    rates = {r.hits: (r.toxic, r.n) for r in labelled.groupBy("hits").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
+    found = materialize(docs.select(F.struct(*(kept or docs.columns)).alias("row"), F.col(id_col).alias("id"),
+                                    _hits(words, frequent, triples, F.col(text_col)).alias("hits")))
+    rates = {r.hits: (r.toxic, r.n) for r in found.select("id", "hits").join(known, "id").groupBy("hits")
+             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
     scores, low = [], 0.0
     for k in range(MOST_HITS + 1):  # more toxic words never mean a lower score
         toxic, n = rates.get(k, (0, 0))
         low = max(low, (toxic + low) / (n + 1))
         scores.append(low)
-    return ToxicityModel(words, frequent, triples, scores)
+    return found.select("row", F.element_at(F.array(*[F.lit(s) for s in scores]), F.col("hits") + 1).alias("score"))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(<id_col>, held_out, score, predicted)`` for every row of ``docs``.
 
     ``labels`` has the id and ``toxic`` (0 or 1, null: not labelled).  Documents whose
-    ``crc32(id) mod 5`` is 0 are held out: their labels are never used.  At most LABELLED others, chosen by
-    a hash of the id, teach the words; every text is read as a whole.  Empty and null texts have no toxic
+    ``crc32(id) mod 5`` is 0 are held out: their labels are never used.  All others
+    teach the words; every text is read as a whole.  Empty and null texts have no toxic
     words.  Without labels, every score is 0.  Other columns are ignored.
     """
-    score = train(docs, labels, id_col, text_col).score(F.col(text_col))
-    return docs.select(F.col(id_col), (_fold(F.col(id_col)) == 0).alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    rows = scored(docs, labels, id_col, text_col, [id_col]).select(F.col("row")[id_col].alias(id_col), "score")
+    return rows.select(id_col, (_fold(F.col(id_col)) == 0).alias("held_out"), "score",
+                       (F.col("score") >= 0.5).cast("int").alias("predicted"))

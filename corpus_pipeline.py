@@ -16,7 +16,7 @@ from archspark.llm.line_dedup import drop_repeated_lines
 from archspark.llm.mixing import mix_sources
 from archspark.llm.pieces import encode_documents
 from archspark.llm.shingle_join import similar_documents
-from archspark.llm.toxicity import train
+from archspark.llm.toxicity import scored
 from archspark.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]"
@@ -24,7 +24,7 @@ WORD = r"[^\x20\x09-\x0D]"
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't scored as toxic.  Each is judged by itself, also where rows repeat an id or have none."""
-    return docs.filter(train(docs, table(spark, sf_dir, "labels")).score(F.col("text")) < 0.5)
+    return scored(docs, table(spark, sf_dir, "labels")).filter("score < 0.5").select("row.*")
 
 
 def free_name(docs: DataFrame, name: str) -> str:

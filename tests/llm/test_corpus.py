@@ -90,6 +90,15 @@ def test_toxicity_reads_disguised_words(spark):
     assert scores[900] == 1 and scores[901] == 0 and scores[1] == 0 and scores[3] == 1
 
 
+def test_toxic_words_come_from_all_labelled_documents(spark):
+    """Twenty made-up insults, each in 30 of 200,000 documents."""
+    docs = spark.range(200_000).selectExpr(
+        "id AS doc_id", "IF(id % 6667 < 20, concat('you ', translate(cast(id % 6667 + 100 AS string), '0123456789', 'bcdfghjklm'), 'oz'), 'a kind day') AS text")
+    labels = docs.selectExpr("doc_id", "int(text LIKE 'you%') AS toxic")
+    scores = toxicity.toxicity_scores(docs, labels).join(labels, "doc_id")
+    assert scores.filter("predicted <> toxic").count() == 0
+
+
 def test_toxic_words_across_disguises():
     # Made-up insults in disguise.
     words = {"idiot", "loser", "trottel", "imbécile"}
