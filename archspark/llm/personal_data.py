@@ -35,7 +35,6 @@ WIDE = {
 FEATURES = ("kind", "digits", "luhn", "marks", "length", "groups", "longest", "tail", "bracketed", "dotted", "capital", "zero", "glued_before",
             "glued_after", "plus_before", "told")
 TOLD = "(?i)(mail|phone|call|tel|mobile|fax|contact|reach|write|card|visa|payment)[^\\n]{0,20}$"
-TRAINING = 10_000  # rewritten spans, and as many other candidates, that the trees are trained and tested on, at most
 PRECISION = 0.98  # share of rewritten spans among what a threshold accepts of the examples kept from training
 
 
@@ -102,29 +101,33 @@ def _features(spans: DataFrame) -> DataFrame:
 
 
 def _accept(base: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Those ``candidates(row, kind, start, stop, match, before, after)`` that pass the threshold of their kind."""
+    """Those ``candidates(row, kind, start, stop, match, before, after)`` that pass the threshold of their kind.
+
+    All rewritten ``base`` spans and all candidates are examples: one half trains the trees, the other sets the thresholds.
+    """
     order = F.xxhash64("match", "before", "after", "start", "kind")
     style = F.pmod(F.xxhash64("before", "match"), F.lit(4)).cast("int")
     disguised = base.filter("kind <> 1").withColumn("style", style).withColumn("match", F.expr(_REWRITTEN))
-    few = lambda spans, label: (spans.select("kind", "start", "match", "before", "after").orderBy(order, "match", "before", "after", "start", "kind").limit(TRAINING)
-                                .withColumn("label", F.lit(label)))
-    sample = materialize(_features(few(disguised, 1.0).unionByName(few(candidates, 0.0)))
-                         .select("kind", "features", "label", F.pmod(order, F.lit(2)).alias("half")))
-    labels = {r.label for r in sample.filter("half = 0").select("label").distinct().collect()}
+    examples = lambda spans, label: spans.select("kind", "start", "match", "before", "after").withColumn("label", F.lit(label))
+    known = materialize(_features(examples(disguised, 1.0).unionByName(examples(candidates, 0.0)))
+                        .select("kind", "features", "label", F.pmod(order, F.lit(2)).alias("half")))
+    labels = {r.label for r in known.filter("half = 0").select("label").distinct().collect()}
     if 1.0 not in labels:
         return candidates.filter("false")
     if len(labels) < 2:  # nothing to tell apart from
         return candidates
     # Real look-alikes stand unmarked among the candidates, so a few examples never make a leaf of their own.
-    trees = GBTClassifier(maxIter=12, maxDepth=4, minInstancesPerNode=10, seed=5).fit(sample.filter("half = 0"))
+    trees = GBTClassifier(maxIter=12, maxDepth=4, minInstancesPerNode=10, seed=5).fit(known.filter("half = 0"))
     likely = lambda spans: trees.transform(spans).withColumn("p", F.round(vector_to_array("probability")[1], 2))
-    steps = likely(sample.filter("half = 1")).groupBy("kind", "p").agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
+    steps = likely(known.filter("half = 1")).groupBy("kind", "p").agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
     passed = []
     for kind in range(len(KINDS)):
         threshold, good, n = 2.0, 0.0, 0
         levels = sorted((r for r in steps if r.kind == kind), key=lambda r: -r.p)  # at most 101
+        spans, others = sum(r.good for r in levels), sum(r.n - r.good for r in levels)
+        weight = max(1.0, spans / max(others, 1))  # a few others among many spans would all pass
         for r, below in zip(levels, [*(r.p for r in levels[1:]), 0.0]):
-            good, n = good + r.good, n + r.n
+            good, n = good + r.good, n + r.good + weight * (r.n - r.good)
             if good >= PRECISION * n:
                 threshold = (r.p + below) / 2  # midway to the next examples
         passed.append(f"kind = {kind} AND p >= {threshold}")

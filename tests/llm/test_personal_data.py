@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.ml.classification import GBTClassifier
+
 from archspark.llm.personal_data import KINDS, personal_spans
 
 PLAIN = {
@@ -59,3 +61,14 @@ def test_many_numbers_in_one_text(spark):
     text = "é " + " x ".join(f"{i:05}.1.1.1" for i in range(100_000))
     row = personal_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert [tuple(s) for s in row.base] == brute_force(text)
+
+
+def test_all_examples_teach_and_a_few_others_do_not_pass(spark, monkeypatch):
+    seen = []
+    fit = GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda trees, rows: seen.append(rows.filter("label = 1").count()) or fit(trees, rows))
+    texts = spark.range(24_000).selectExpr("id AS doc_id", """IF(id % 600 = 0, concat('Order 1234 5678 9012 ', 1000 + id % 7, ' came'),
+        concat('User ', translate(cast(id AS string), '0123456789', 'abcdefghij'), ' paid with 4111 1111 1111 1111 today')) AS text""")
+    added = personal_spans(texts).selectExpr("sum(size(base))", "sum(size(added))").first()
+    assert 11_000 < seen[0] < 13_000
+    assert added[0] >= 23_960 and added[1] == 0
