@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from archspark.session import materialize
 
@@ -32,14 +33,14 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "li", "+": "t"}
 _WORDS = re.compile(r"[^\W\d_]+").findall
 _ACCENTS = re.compile("[\u0300-\u036f]+")
-_LIGATURES = str.maketrans({"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "ł": "l", "đ": "d", "ı": "i"})
+_LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "ł": "l", "đ": "d", "ı": "i"}
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _MARKS = "!|+"  # may also be plain punctuation
 # A word with digits or symbols before, among or after its letters; a letter three times; four or more single letters in a row.
 _DISGUISED = re.compile(
-    r"(?<![\w@$!|+])(?=[0-9@$!|+]*[a-z])[a-z]*[0-9@$!|+][a-z0-9@$!|+]*(?!\w)"
-    r"|(?<!\w)[a-z]*([a-z])\1\1[a-z]*(?!\w)"
-    r"|(?<!\w)[a-z0-9@$!|+](?:[ ._*-][a-z0-9@$!|+]){3,}(?!\w)").finditer
+    r"(?<!\w)(?:(?<![@$!|+])(?=[0-9@$!|+]*+[a-z])[a-z]*+[0-9@$!|+][a-z0-9@$!|+]*(?!\w)"
+    r"|[a-z]*([a-z])\1\1[a-z]*(?!\w)"
+    r"|[a-z0-9@$!|+](?:[ ._*-][a-z0-9@$!|+]){3,}(?!\w))").finditer
 _LETTERS = np.zeros(256, dtype=np.int32)
 for _i in range(26):
     _LETTERS[[65 + _i, 97 + _i]] = _i + 1
@@ -49,7 +50,9 @@ def _plain(text: str) -> str:
     """Lower-case ``text`` without accents."""
     if text.isascii():
         return text
-    return _ACCENTS.sub("", unicodedata.normalize("NFD", text.translate(_LIGATURES)))
+    for letter, plain in _LIGATURES.items():
+        text = text.replace(letter, plain)
+    return _ACCENTS.sub("", unicodedata.normalize("NFD", text))
 
 
 def _letter_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,6 +139,13 @@ class Restorer:
         return best[-1][1]
 
 
+def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each text, parted by spaces."""
+    for batch in batches:
+        words = [" ".join(dict.fromkeys(_WORDS((text.as_py() or "").lower()))) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(words, pa.string())], names=["id", "words"])
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labelled documents that hold each word, by label and half."""
     counts: Counter = Counter()
@@ -148,8 +158,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["word", "toxic", "half", "n"])
 
     for batch in batches:
-        for text, toxic, half in zip(*(c.to_pylist() for c in batch.columns)):
-            counts.update((w, toxic, half) for w in set(_WORDS((text or "").lower())))
+        for words, toxic, half in zip(*(c.to_pylist() for c in batch.columns)):
+            counts.update((w, toxic, half) for w in words.split())
             if len(counts) > 500_000:
                 yield flush()
                 counts.clear()
@@ -175,13 +185,23 @@ def _hits(words: set[str], known: dict[str, int], triples: np.ndarray, text: Col
     return count(text)
 
 
+def labelled_words(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``(words, toxic, half)``: the different words of every document in ``known``.
+
+    Texts stay where they are.  Only their words meet the labels, by a merge join at every size, so that
+    neither side has to fit into memory.
+    """
+    texts = docs.select("id", "text").filter(_fold(F.col("id")) != 0)
+    lists = texts.mapInArrow(_word_lists, T.StructType([texts.schema["id"], T.StructField("words", T.StringType())]))
+    return lists.join(known.hint("merge"), "id").select("words", "toxic", "half")
+
+
 def toxic_words(docs: DataFrame, known: DataFrame) -> tuple[set[str], dict[str, int]]:
     """Words that mark labelled documents as toxic, in each of two halves of them, and how many documents have each frequent word.
 
     ``known`` has ``(id, toxic, half)`` of every labelled document, and all of their texts are counted.  A word counts if at least two toxic documents of each half have it, and half of all documents with it are toxic.
     """
-    rows = (docs.join(known, "id").select("text", "toxic", "half")
-            .mapInArrow(_word_counts, "word string, toxic int, half int, n long"))
+    rows = labelled_words(docs, known).mapInArrow(_word_counts, "word string, toxic int, half int, n long")
     n = lambda *c: F.coalesce(F.sum(F.when(F.expr(" AND ".join(c)), F.col("n"))), F.lit(0))
     counts = materialize(rows.groupBy("word").agg(n("toxic = 1", "half = 0").alias("a"), n("toxic = 1", "half = 1").alias("b"),
                                       n("toxic = 0", "half = 0").alias("x"), n("toxic = 0", "half = 1").alias("y")))

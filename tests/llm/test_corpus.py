@@ -99,6 +99,15 @@ def test_toxic_words_come_from_all_labelled_documents(spark):
     assert scores.filter("predicted <> toxic").count() == 0
 
 
+def test_labels_meet_words_instead_of_texts(spark):
+    # Made-up posts; the last ones have no label.
+    docs = spark.createDataFrame([(i, "Kind kind sea, kind day") for i in range(9)] + [(9, None)], "id long, text string")
+    known = docs.filter("id < 8 AND pmod(crc32(CAST(CAST(id AS string) AS binary)), 5) <> 0").selectExpr("id", "0 AS toxic", "1 AS half")
+    words = toxicity.labelled_words(docs, known)
+    assert [tuple(r) for r in words.collect()] == [("kind sea day", 0, 1)] * known.count()
+    assert "SortMergeJoin" in words._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxic_words_across_disguises():
     # Made-up insults in disguise.
     words = {"idiot", "loser", "trottel", "imbécile"}
