@@ -1,23 +1,23 @@
 """Subword encoding and decoding with merge-type SentencePiece vocabularies.
 
 The encoder keeps an agenda of adjacent symbol pairs and always joins the pair whose piece scores
-highest, leftmost first.  No piece of such a vocabulary runs on from a letter into a space, so a
-text falls into chunks that are encoded on their own, and chunks that come up again are looked up.
-Each new chunk is checked against the sentencepiece library.
+highest, leftmost first.  Two characters that no piece has side by side are never joined, so a text
+falls into chunks between them that are encoded on their own, and chunks that come up again are looked
+up.  Each new chunk is checked against the sentencepiece library.
 """
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import heapq
-import re
 import sys
+from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ KNOWN_CHUNKS = 150_000  # encoded chunks that a worker keeps; older ones are enc
 PENDING_CHARS = 1 << 20
 LONG_CHUNK = 80  # characters above which a chunk has a heap of its own
 NEVER = float("inf")
+NEIGHBOURS = 1 << 22  # slots for pairs of neighbouring characters; pairs that share one only leave chunks longer
 PAIR = 1 << 32  # above all symbols, so that left * PAIR + right names a pair
 
 
@@ -37,21 +38,16 @@ class PieceEncoder:
         import sentencepiece
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib, size = self.library, self.library.get_piece_size()
-        self.pieces = {lib.id_to_piece(i): i for i in range(size)
-                       if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i))}
+        named = {lib.id_to_piece(i): i for i in range(size) if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i))}
+        self.pieces = {p: i for p, i in named.items() if not lib.is_unused(i)}
         self.costs = {p: -lib.get_score(i) for p, i in self.pieces.items() if len(p) > 1}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.names = [str(i) for i in range(size)]
-        long = [p for p in self.pieces if len(p) > 1]
-        if any(SPACE in p.lstrip(SPACE) for p in long):
-            raise ValueError("a piece runs across a space: the vocabulary can't be applied word by word")
-        # A line break that is in no longer piece splits chunks as well.
-        cut = "" if any("\n" in p for p in long) else "\n"
-        self.chunks = re.compile(f"{cut}|{SPACE}*[^{SPACE}{cut}]+|{SPACE}+" if cut else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        self.names = pa.array([str(i) for i in range(size)])
         self._pair_table()
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
-        self.differing: set[str] = set()
+        self._neighbour_table({p[k:k + 2] for p in named for k in range(len(p) - 1)})
+        self.known: dict[bytes, bytes] = {}  # chunks in UTF-32 and their ids as int32, which take less room than lists
+        self.older: dict[bytes, bytes] = {}
+        self.differing: set[bytes] = set()
 
     def _ids(self, symbols: list[str]) -> list[int]:
         pieces, ids = self.pieces, []
@@ -73,6 +69,21 @@ class PieceEncoder:
         keys, costs, joined = (np.array(c) for c in zip(*sorted(pairs)))
         self.pairs, self.pair_costs, self.joined = keys, np.append(costs, NEVER), joined
 
+    def _neighbour_table(self, neighbours: set[str]) -> None:
+        """Which characters stand side by side in a piece, by the characters' numbers; 0 is any character that never does."""
+        inside = sorted(set(chain.from_iterable(neighbours)))
+        self.numbers = np.zeros(sys.maxunicode + 1, np.uint32)
+        self.numbers[[ord(c) for c in inside]] = np.arange(1, len(inside) + 1)
+        self.numbers[ord(" ")] = self.numbers[ord(SPACE)]
+        self.width = np.uint32(len(inside) + 1)
+        self.beside = np.zeros(NEIGHBOURS, bool)
+        pairs = self.numbers[np.array([[ord(c) for c in pair] for pair in neighbours]).reshape(-1, 2)]
+        self.beside[self._slot(pairs[:, 0], pairs[:, 1])] = True
+        self.apart = next(c for c in map(chr, range(ord("\n"), sys.maxunicode)) if not self.numbers[ord(c)])
+
+    def _slot(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left * self.width + right) & np.uint32(NEIGHBOURS - 1)
+
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Place of each pair in the table; the place after the last means that it makes no piece."""
         keys = left * PAIR + right
@@ -90,13 +101,13 @@ class PieceEncoder:
         for i in np.flatnonzero(lengths > LONG_CHUNK):
             out[i] = self.merge_long(chunks[i])
         short = np.flatnonzero(lengths <= LONG_CHUNK)
-        text = np.frombuffer("".join([chunks[i] for i in short]).encode("utf-32-le"), dtype=np.uint32)
+        text = self.characters[np.frombuffer("".join([chunks[i] for i in short]).encode("utf-32-le"), dtype=np.uint32)]
         starts = np.cumsum(lengths[short]) - lengths[short]
         most = int(lengths[short].max(initial=0))
         who, symbols, agenda = short[:0], np.zeros((0, most), np.int64), np.zeros((0, max(most - 1, 0)), np.int64)
         for n in range(most, 0, -1):
             new = lengths[short] == n
-            fresh = self.characters[text[starts[new][:, None] + np.arange(n)]]
+            fresh = text[starts[new][:, None] + np.arange(n)]
             who, symbols = np.concatenate([who, short[new]]), np.concatenate([symbols, fresh])
             agenda = np.concatenate([agenda, self._find(fresh[:, :-1], fresh[:, 1:])])
             rows = np.arange(len(who))
@@ -115,9 +126,8 @@ class PieceEncoder:
                 ok = (at >= 0) & (at < n - 2)
                 agenda[rows[ok], at[ok]] = self._find(symbols[rows[ok], at[ok]], symbols[rows[ok], at[ok] + 1])
         size = len(self.names)
-        for i in short:
-            if out[i] and max(out[i]) >= size:
-                out[i] = [k for s in out[i] for k in ((s,) if s < size else [self.bytes[b] for b in chr(s - size).encode()])]
+        for i in np.unique(np.repeat(short, lengths[short])[text >= size]):
+            out[i] = [k for s in out[i] for k in ((s,) if s < size else [self.bytes[b] for b in chr(s - size).encode()])]
         return out
 
     def merge_long(self, chunk: str) -> list[int]:
@@ -143,48 +153,62 @@ class PieceEncoder:
                     heapq.heappush(agenda, (c, at, pair))
         return self._ids([s for s in symbols if s is not None])
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Encodes new chunks and checks them: the library gets each after a line break, which takes the space it adds."""
-        fresh = []
-        for c in chunks:
-            ids = self.older.get(c)
-            if ids is None:
-                fresh.append(c)
-            else:
-                self.known[c] = ids
-        head = len(self.library.encode("\n"))
-        truths = self.library.encode(["\n" + c.replace(SPACE, " ") for c in fresh])
-        for c, ids, truth in zip(fresh, self.merge(fresh), truths):
-            if ids != truth[head:]:
+    def _learn(self, chunks: list[bytes]) -> None:
+        """Encodes new chunks and checks them: the library gets each after a character that is never joined, which takes the space it adds."""
+        text, ends = b"".join(chunks).decode("utf-32-le").replace(" ", SPACE), np.cumsum([0, *map(len, chunks)]) // 4
+        texts = [text[a:z] for a, z in pairwise(ends.tolist())]
+        head = len(self.library.encode(self.apart))
+        truths = self.library.encode([self.apart + t for t in texts], num_threads=1)
+        for c, ids, truth in zip(chunks, self.merge(texts), truths):
+            del truth[:head]
+            if ids != truth:
                 self.differing.add(c)
-                ids = truth[head:]
-            self.known[c] = tuple(ids)
-
-    def _split(self, text: str) -> list[str]:
-        return self.chunks(SPACE + text.replace(" ", SPACE)) if text else []
+            self.known[c] = array("i", truth).tobytes()
+
+    def _split(self, texts: list[str]) -> tuple[np.ndarray, pa.DictionaryArray]:
+        """The chunks of all texts in a row, and the place of each text's first one; the last place is their number."""
+        spaced = [" " + t if t else "" for t in texts]
+        text = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
+        starts = np.cumsum([0, *map(len, spaced)])
+        numbers = self.numbers[text]
+        first = np.ones(len(text) + 1, bool)
+        first[1:-1] = ~self.beside[self._slot(numbers[:-1], numbers[1:])]
+        first[starts] = True
+        places = np.flatnonzero(first)
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places * 4), pa.py_buffer(text)])
+        return np.searchsorted(places, starts), chunks.dictionary_encode()
+
+    def encode_array(self, texts: list[str]) -> tuple[pa.ListArray, pa.Array]:
+        """Ids of each text, as the library's ``encode`` gives them, and how many of its chunks had ids that gave way to the library's."""
+        starts, chunks = self._split(texts)
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > KNOWN_CHUNKS:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        missing = [c for c in distinct if c not in known]
+        known.update((c, older[c]) for c in missing if c in older)
+        self._learn([c for c in missing if c not in older])
+        ids = [known[c] for c in distinct]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        found = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32)).take(chunks.indices)
+        differ = np.zeros(len(starts), np.int64)
+        if self.differing:
+            differ = np.cumsum([0, *np.array([c in self.differing for c in distinct], np.int64)[chunks.indices]])[starts]
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(starts)), found.values), pa.array(np.diff(differ))
 
     def mismatches(self, text: str) -> int:
-        """Chunks of an encoded text whose own ids gave way to the library's."""
-        return sum(c in self.differing for c in self._split(text)) if self.differing else 0
+        """Chunks of a text whose own ids gave way to the library's."""
+        return self.encode_array([text])[1][0].as_py()
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text, as the library's ``encode`` gives them."""
-        # Millions of new tuples would set off the garbage collector again and again, and none is part of a cycle.
-        collecting = gc.isenabled()
-        gc.disable()
-        try:
-            return self._encode(texts)
-        finally:
-            if collecting:
-                gc.enable()
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        split = [self._split(t) for t in texts]
-        if len(self.known) > KNOWN_CHUNKS:
-            self.older, self.known = self.known, {}
-        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
-        known = self.known
-        return [list(chain.from_iterable([known[c] for c in chunks])) for chunks in split]
+        return id_lists(self.encode_array(texts)[0])
+
+
+def id_lists(ids: pa.ListArray) -> list[list[int]]:
+    """The rows of a list column without nulls; much faster than ``to_pylist``."""
+    flat, ends = ids.values.to_numpy().tolist(), ids.offsets.to_pylist()
+    return [flat[a:z] for a, z in pairwise(ends)]
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -216,20 +240,19 @@ def in_parts(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def _encoded(tool: PieceEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[list[int]], list[str], pa.Array]]:
+def _encoded(tool: PieceEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray, list[str], pa.Array]]:
     """Document ids, piece ids, decoded texts and numbers of mismatched chunks, a part of a batch at a time."""
     for batch in batches:
         texts = [t or "" for t in batch.column(1).to_pylist()]
         for a, z in in_parts(texts):
-            ids = tool.encode(texts[a:z])
-            yield batch.column(0).slice(a, z - a), ids, tool.library.decode(ids), pa.array(map(tool.mismatches, texts[a:z]), pa.int64())
+            ids, differ = tool.encode_array(texts[a:z])
+            yield batch.column(0).slice(a, z - a), ids, tool.library.decode(id_lists(ids), num_threads=1), differ
 
 
 def _encode(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, ids, decoded, differ in _encoded(encoder(name), batches):
-            yield pa.RecordBatch.from_arrays([docs, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string()), differ],
-                                             names=["id", "ids", "decoded", "n_mismatched"])
+            yield pa.RecordBatch.from_arrays([docs, ids, pa.array(decoded, pa.string()), differ], names=["id", "ids", "decoded", "n_mismatched"])
     return run
 
 
@@ -249,12 +272,12 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
 def _digest(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = encoder(name)
-        names, sha = tool.names, lambda t: hashlib.sha256(t.encode()).hexdigest()
+        sha = lambda data: hashlib.sha256(data).hexdigest()
         for docs, ids, decoded, differ in _encoded(tool, batches):
+            joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tool.names.take(ids.values)), ",")
             yield pa.RecordBatch.from_arrays(
-                [docs, pa.array([len(i) for i in ids], pa.int64()),
-                 pa.array([sha(",".join([names[k] for k in i])) for i in ids], pa.string()),
-                 pa.array([sha(t) for t in decoded], pa.string()), differ],
+                [docs, pc.list_value_length(ids).cast(pa.int64()), pa.array([sha(t.as_buffer()) for t in joined], pa.string()),
+                 pa.array([sha(t.encode()) for t in decoded], pa.string()), differ],
                 names=["id", "n_tokens", "ids_sha256", "decoded_sha256", "n_mismatched"])
     return run
 

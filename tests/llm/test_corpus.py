@@ -140,6 +140,16 @@ def test_encoding_equals_library(docs):
     assert tool.encode(texts) == tool.library.encode(texts) and not any(map(tool.mismatches, texts))
 
 
+def test_encoding_learns_a_word_once():
+    with open(jobs.piece_model(), "rb") as f:
+        tool = pieces.PieceEncoder(f.read())
+    merge, learned = tool.merge, []
+    tool.merge = lambda chunks: learned.extend(chunks) or merge(chunks)
+    texts = ["the thing, thing; thing!", "", "thing?\nthing$$ thing\U0001F642", "thing thing"]
+    assert tool.encode(texts) == tool.library.encode(texts)
+    assert [c for c in learned if "thing" in c] == ["\u2581thing", "thing"]
+
+
 def test_encoding_counts_mismatches(docs):
     assert set(by_id(pieces.encoding_digests(docs, jobs.piece_model()), "n_mismatched").values()) == {0}
     with open(jobs.piece_model(), "rb") as f:
